@@ -1,9 +1,10 @@
 """Report jobs that write files: the sampled descriptive report and the
 sentiment cluster report.
 
-CSV output keeps bodies intact: values are quoted with doubled quotes, and
-neither leading nor trailing white space is trimmed, so newlines, quotes and
-trailing spaces survive a round trip (read back with ``multiLine``).
+CSV output keeps bodies intact: values are quoted with doubled quotes, empty
+strings are written as ``""`` (NULL as nothing), and neither leading nor
+trailing white space is trimmed, so newlines, quotes and trailing spaces
+survive a round trip (read back with ``multiLine``).
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "quoteAll": "false",
