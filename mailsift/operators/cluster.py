@@ -53,7 +53,7 @@ def eps_pairs(distinct_pts: DataFrame, eps: float) -> DataFrame:
 def neighbor_counts(points: DataFrame, x: str = "polarity", y: str = "subjectivity",
                     eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
     """(email_id, neighbors, is_core) for every point."""
-    pts = _distinct_points(points, x, y, eps).persist()
+    pts = _distinct_points(points, x, y, eps).checkpoint()
     counts = eps_pairs(pts, eps).groupBy("pid").agg(F.sum("qw").alias("neighbors"))
     per_point = pts.join(counts, "pid").select("x", "y", "neighbors")
     return (points.select("email_id", F.col(x).alias("x"), F.col(y).alias("y"))
@@ -66,8 +66,10 @@ def dbscan(points: DataFrame, x: str = "polarity", y: str = "subjectivity",
            eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
     """(email_id, cluster_label, is_core) for every point of ``points``
     (columns email_id, x, y)."""
-    pts = _distinct_points(points, x, y, eps).persist()
-    pairs = eps_pairs(pts, eps).persist()
+    # Checkpoints cut the lineage back to the scores: every later round plans
+    # against two small stored tables instead of the whole scoring projection.
+    pts = _distinct_points(points, x, y, eps).checkpoint()
+    pairs = eps_pairs(pts, eps).checkpoint()
     core = (pairs.groupBy("pid").agg(F.sum("qw").alias("neighbors"))
             .where(F.col("neighbors") >= min_samples).select("pid"))
     core_ids = core.select(F.col("pid").alias("cid"))

@@ -37,25 +37,30 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star(e: DataFrame) -> bool:
-    """True when every edge points from a node to a root that points nowhere."""
-    per_src = e.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-    multi = per_src.where(F.col("n") > 1).limit(1).count()
-    if multi:
-        return False
-    chained = e.alias("a").join(e.select(F.col("src").alias("d")).alias("b"),
-                                F.col("a.dst") == F.col("b.d"), "left_semi")
-    return chained.limit(1).count() == 0
+    """True when every edge points from a node to a root that points nowhere:
+    no node has two out-edges, and no node has both an out- and an in-edge.
+    One aggregation, one job."""
+    ends = (e.select(F.col("src").alias("n"), F.lit(1).alias("o"), F.lit(0).alias("i"))
+            .unionByName(e.select(F.col("dst").alias("n"), F.lit(0).alias("o"), F.lit(1).alias("i"))))
+    bad = (ends.groupBy("n").agg(F.sum("o").alias("o"), F.sum("i").alias("i"))
+           .where((F.col("o") > 1) | ((F.col("o") >= 1) & (F.col("i") >= 1))))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
                          max_rounds: int = 200) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns src, dst) and ``nodes``
     (column node). ``component`` is the least label connected to the node."""
-    e = _canonical(edges.select("src", "dst")).checkpoint()
+    e = _canonical(edges.select("src", "dst"))
     converged = False
+    previous = []
     for _ in range(max_rounds):
-        e = _canonical(_large_star(e)).checkpoint()
-        e = _canonical(_small_star(e)).checkpoint()
+        large = _canonical(_large_star(e)).persist()
+        small = _canonical(_small_star(large)).persist()
+        e = small.checkpoint()
+        for df in previous + [large, small]:
+            df.unpersist()
+        previous = []
         if _is_star(e):
             converged = True
             break

@@ -117,7 +117,8 @@ def ingest_outcomes(raw: DataFrame, store: DataFrame) -> DataFrame:
     Returns the raw columns plus ``outcome``. Keys are compared as exact raw
     strings; rejected rows never claim a key.
     """
-    labelled = with_reject_reason(raw)
+    # Validation is the costly part and feeds two branches; persist it once.
+    labelled = with_reject_reason(raw).persist()
     valid = labelled.where(F.col("reason").isNull()).select("email_id", *KEY)
     firsts = first_of_key(valid).where(F.col("email_id") == F.col("first_email_id"))
     fresh = firsts.join(stored_keys(store), on=KEY, how="left_anti").select(

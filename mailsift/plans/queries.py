@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators import cluster, detect, edges, ingest, messages, model, sampling, sentiment, stats
-from mailsift.sources.tables import read_table
+from mailsift.sources.tables import read_table, spread
 
 
 # --------------------------------------------------------------------------
@@ -19,11 +19,15 @@ from mailsift.sources.tables import read_table
 # --------------------------------------------------------------------------
 
 def _raw(spark, base):
-    return read_table(spark, base, "raw_emails")
+    return spread(read_table(spark, base, "raw_emails"), "email_id")
 
 
 def _store(spark, base):
-    return read_table(spark, base, "email_store")
+    return spread(read_table(spark, base, "email_store"), "email_id")
+
+
+def _message_files(spark, base):
+    return spread(read_table(spark, base, "message_files"), "path")
 
 
 def _lexicon(spark, base):
@@ -37,7 +41,7 @@ def _edges(spark, base):
 def parsed_messages(spark: SparkSession, base: str) -> DataFrame:
     """Parsed message files, persisted because most detection queries read them
     several times and parsing runs in Python workers."""
-    return messages.ingest_message_files(read_table(spark, base, "message_files")).persist()
+    return messages.ingest_message_files(_message_files(spark, base)).persist()
 
 
 def _outcomes(spark, base):
@@ -174,7 +178,11 @@ def sample_exact(spark, base):
 
 
 def email_report_sampled(spark, base):
-    return stats.email_summary(sampling.sample_bernoulli(_store(spark, base)))
+    """Headline figures of the seeded sample; the report CSVs go to a scratch folder."""
+    from mailsift.plans.reports import email_report
+    from mailsift.plans.workspace import scratch_dir
+
+    return email_report(_store(spark, base), scratch_dir(spark, "email-report"))
 
 
 # --------------------------------------------------------------------------
@@ -235,7 +243,10 @@ def cluster_exemplars(spark, base):
 def sentiment_cluster_report(spark, base):
     from mailsift.plans.reports import sentiment_cluster_rows
 
-    return sentiment_cluster_rows(_store(spark, base), _lexicon(spark, base))
+    from mailsift.plans.workspace import scratch_dir
+
+    return sentiment_cluster_rows(_store(spark, base), _lexicon(spark, base),
+                                  out_dir=scratch_dir(spark, "sentiment-clusters"))
 
 
 # --------------------------------------------------------------------------
@@ -275,7 +286,11 @@ def approx_distinct_nodes(spark, base):
 # --------------------------------------------------------------------------
 
 def ingest_message_files(spark, base):
-    return parsed_messages(spark, base).select(*messages.MESSAGE_COLUMNS)
+    """Parse the message files, writing the parsed table and the quarantine."""
+    from mailsift.plans.detection import run_message_ingest
+    from mailsift.plans.workspace import scratch_dir
+
+    return run_message_ingest(_message_files(spark, base), scratch_dir(spark, "messages"))
 
 
 def attachment_hashes(spark, base):
@@ -283,7 +298,7 @@ def attachment_hashes(spark, base):
 
 
 def duplicate_messages(spark, base):
-    return messages.duplicate_messages(read_table(spark, base, "message_files"))
+    return messages.duplicate_messages(_message_files(spark, base))
 
 
 def auth_results(spark, base):
@@ -402,14 +417,20 @@ def phishing_score(spark, base):
 
 
 def phishing_model_eval(spark, base):
+    from mailsift.plans.workspace import scratch_dir
+
     msgs = parsed_messages(spark, base)
-    return model.phishing_model_eval(msgs, read_table(spark, base, "message_labels"))
+    return model.phishing_model_eval(msgs, read_table(spark, base, "message_labels"),
+                                     model_path=scratch_dir(spark, "phishing-model"))
 
 
 def detect_threats(spark, base):
-    from mailsift.plans.detection import DetectOptions, detect_threats_events
+    """The end-to-end job with its default options; outputs go to a scratch folder."""
+    from mailsift.plans.detection import DetectOptions, run_detect_threats
+    from mailsift.plans.workspace import scratch_dir
 
-    return detect_threats_events(spark, base, DetectOptions())
+    return run_detect_threats(spark, _message_files(spark, base), base, scratch_dir(spark, "detect"),
+                              DetectOptions())
 
 
 def enrich_cached(spark, base):
@@ -428,5 +449,5 @@ def merge_iocs(spark, base):
     from mailsift.plans.detection import merge_iocs as merge
     from mailsift.plans.workspace import scratch_dir
 
-    return merge(spark, read_table(spark, base, "message_files"), read_table(spark, base, "reputation_list"),
+    return merge(spark, _message_files(spark, base), read_table(spark, base, "reputation_list"),
                  scratch_dir(spark, "ioc-table"))

@@ -67,3 +67,19 @@ def read_binary_files(spark: SparkSession, path: str, glob: str = "*.eml") -> Da
     """List message files as (path, modification_time, length, content)."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
             .option("recursiveFileLookup", "true").load(path))
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when it has fewer partitions than the
+    cluster has cores.
+
+    Validation regexes and MIME parsing cost far more per row than reading, so
+    an input stored as a few large row groups would otherwise be processed by
+    a few tasks. Large inputs already arrive in many splits and pass through
+    unchanged. Hash partitioning on a key is deterministic, so a recomputed
+    partition after a lost executor holds the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
