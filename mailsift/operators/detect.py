@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.columns import WS, strip_ws
-from mailsift.operators.messages import attachment_hashes, auth_results, header_anomalies, spoofing_flags, well_formed
+from mailsift.operators.messages import (
+    aligned_column,
+    attachment_hashes,
+    reply_to_mismatch_column,
+    well_formed,
+    with_auth,
+)
 
 MAX_LIST_ROWS = 1_000_000
 
@@ -143,31 +149,10 @@ def approx_distinct_indicators(indicators: DataFrame, rsd: float = 0.01) -> Data
 
 
 def suspicious_urls(messages: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Per (path, url): host, listed top-level domain, and matching watch patterns.
-
-    The watchlist is a handful of curated entries, so it is collected (after a
-    size check) and compiled into the projection; invalid patterns are dropped
-    up front since they can never match.
-    """
-    n = watchlist.count()
-    if n > MAX_LIST_ROWS:
-        raise ValueError(f"url watchlist has {n} rows; at most {MAX_LIST_ROWS} are compiled")
-    rows = watchlist.select("entry_id", "kind", "value").collect()
-    tlds = sorted({r["value"].strip().lower() for r in rows if r["kind"] == "tld" and r["value"] is not None})
-    patterns = []
-    for r in sorted((r for r in rows if r["kind"] == "pattern"), key=lambda r: r["entry_id"]):
-        if r["value"] is None or not _valid_java_regex(r["value"]):
-            continue
-        patterns.append((int(r["entry_id"]), r["value"]))
+    """Per (path, url): host, listed top-level domain, and matching watch patterns."""
     urls = message_urls(messages).select("path", "url").dropDuplicates(["path", "url"])
-    host = url_host(F.col("url"))
-    tld = F.substring_index(host, ".", -1)
-    matched = F.array_compact(F.array(*[F.when(F.col("url").rlike(p), F.lit(i).cast("bigint"))
-                                        for i, p in patterns])) if patterns else F.array().cast("array<bigint>")
-    out = urls.select("path", "url", host.alias("host"),
-                      F.coalesce(F.lower(tld).isin(tlds) if tlds else F.lit(False), F.lit(False)).alias("suspicious_tld"),
-                      matched.alias("matched_patterns"))
-    return out.withColumn("pattern_match", F.size("matched_patterns") > 0)
+    return url_flags(urls, watchlist).select("path", "url", "host", "suspicious_tld", "matched_patterns",
+                                             "pattern_match")
 
 
 def _valid_java_regex(pattern: str) -> bool:
@@ -214,37 +199,67 @@ def bec_signals(messages: DataFrame, people: DataFrame) -> DataFrame:
             .select("path", "person_id", "from_addr", F.coalesce(pay, F.lit(False)).alias("payment_wording")))
 
 
+def url_flags(urls: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Add host, suspicious_tld, matched_patterns and pattern_match to rows with a
+    ``url`` column. The watchlist is a handful of curated entries, so it is
+    collected (after a size check) and compiled into the projection; invalid
+    patterns are dropped up front since they can never match."""
+    n = watchlist.count()
+    if n > MAX_LIST_ROWS:
+        raise ValueError(f"url watchlist has {n} rows; at most {MAX_LIST_ROWS} are compiled")
+    rows = watchlist.select("entry_id", "kind", "value").collect()
+    tlds = sorted({r["value"].strip().lower() for r in rows if r["kind"] == "tld" and r["value"] is not None})
+    patterns = []
+    for r in sorted((r for r in rows if r["kind"] == "pattern"), key=lambda r: r["entry_id"]):
+        if r["value"] is None or not _valid_java_regex(r["value"]):
+            continue
+        patterns.append((int(r["entry_id"]), r["value"]))
+    host = url_host(F.col("url"))
+    tld = F.substring_index(host, ".", -1)
+    matched = (F.array_compact(F.array(*[F.when(F.col("url").rlike(p), F.lit(i).cast("bigint"))
+                                         for i, p in patterns]))
+               if patterns else F.array().cast("array<bigint>"))
+    return (urls.withColumn("host", host)
+            .withColumn("suspicious_tld",
+                        F.coalesce(F.lower(tld).isin(tlds) if tlds else F.lit(False), F.lit(False)))
+            .withColumn("matched_patterns", matched)
+            .withColumn("pattern_match", F.size("matched_patterns") > 0))
+
+
 def message_features(messages: DataFrame, reputation: DataFrame, watchlist: DataFrame,
                      protected: DataFrame, people: DataFrame, enrichment: bool = True) -> DataFrame:
     """One row of detection features per well-formed message.
 
-    Every per-message side table is reduced to one row per path before it is
-    joined, so the joins are one-to-one on the message key.
+    Authentication, alignment and header flags are projections of the parsed
+    row. Everything derived from indicators (listed values, suspicious URLs, URL
+    and hash lists) is one aggregation per path over the indicator rows, which
+    meet the small reputation table in a broadcast join. Look-alike and BEC
+    flags come from joins on the sender domain and display name. So the
+    messages are shuffled once, for the single join on path.
     """
-    wf = well_formed(messages)
-    auth = auth_results(messages)
-    spoof = spoofing_flags(messages).select("path", "aligned")
-    hdr = header_anomalies(messages).select("path", "reply_to_mismatch")
-    sus = (suspicious_urls(messages, watchlist).groupBy("path")
-           .agg(F.max("suspicious_tld").alias("suspicious_tld"), F.max("pattern_match").alias("url_pattern")))
-    indicators = message_indicators(messages)
+    base = with_auth(messages).select(
+        "path", "message_id", "attachments", "from_domain", "from_name", "from_addr", "body",
+        "spf", "dkim", "dmarc", aligned_column().alias("aligned"),
+        reply_to_mismatch_column().alias("reply_to_mismatch"))
+    ind = message_indicators(messages)
     if enrichment:
-        listed = (enrich_reputation(indicators, reputation).groupBy("path")
-                  .agg(F.max("listed").alias("listed_indicator")))
+        listed = enrich_reputation(ind, reputation)
     else:
-        listed = wf.select("path", F.lit(False).alias("listed_indicator"))
-    look = lookalike_senders(messages, protected).select("path").distinct().withColumn("lookalike", F.lit(True))
+        listed = ind.withColumn("listed", F.lit(False))
+    flagged = url_flags(listed.withColumn("url", F.when(F.col("type") == "url", F.col("value"))), watchlist)
+    per_path = flagged.groupBy("path").agg(
+        F.max("listed").alias("listed_indicator"),
+        F.max(F.when(F.col("type") == "url", F.col("suspicious_tld"))).alias("suspicious_tld"),
+        F.max(F.when(F.col("type") == "url", F.col("pattern_match"))).alias("url_pattern"),
+        F.array_sort(F.collect_set(F.when(F.col("type") == "url", F.col("value")))).alias("urls"),
+        F.array_sort(F.collect_set(F.when(F.col("type") == "sha256", F.col("value")))).alias("sha256"))
+    look = (lookalike_senders(messages, protected).select("path").distinct()
+            .withColumn("lookalike", F.lit(True)))
     bec = (bec_signals(messages, people).where("payment_wording").select("path").distinct()
            .withColumn("bec", F.lit(True)))
-    lists = (indicators.where(F.col("type").isin("url", "sha256")).groupBy("path")
-             .agg(F.array_sort(F.collect_set(F.when(F.col("type") == "url", F.col("value")))).alias("urls"),
-                  F.array_sort(F.collect_set(F.when(F.col("type") == "sha256", F.col("value")))).alias("sha256")))
     empty = F.array().cast("array<string>")
-    out = (wf.select("path", "message_id", "attachments")
-           .join(auth.select("path", "spf", "dkim", "dmarc"), "path", "left")
-           .join(spoof, "path", "left").join(hdr, "path", "left").join(sus, "path", "left")
-           .join(listed, "path", "left").join(look, "path", "left").join(bec, "path", "left")
-           .join(lists, "path", "left"))
+    out = (base.join(per_path, "path", "left").join(look, "path", "left").join(bec, "path", "left"))
+
     def flag(c):
         return F.coalesce(F.col(c), F.lit(False)).alias(c)
     return out.select(

@@ -210,20 +210,28 @@ def duplicate_messages(files: DataFrame) -> DataFrame:
                     (F.col("path") != F.col("original_path")).alias("is_copy"), "copies"))
 
 
-def auth_results(messages: DataFrame) -> DataFrame:
-    """SPF, DKIM and DMARC verdicts and domains from the first Authentication-Results."""
+def _auth_item(pattern: str):
     h = F.col("auth_header")
+    return F.when(h.rlike(pattern), F.lower(F.regexp_extract(h, pattern, 1)))
 
-    def item(pattern):
-        v = F.regexp_extract(h, pattern, 1)
-        return F.when(h.rlike(pattern), F.lower(v))
-    return well_formed(messages).select(
-        "path",
-        item(r"(?i)spf=([\p{L}\p{N}_]+)").alias("spf"),
-        item(r"(?i)dkim=([\p{L}\p{N}_]+)").alias("dkim"),
-        item(r"(?i)dmarc=([\p{L}\p{N}_]+)").alias("dmarc"),
-        item(r"(?i)smtp\.mailfrom=([^\s;]+)").alias("spf_domain"),
-        item(r"(?i)header\.d=([^\s;]+)").alias("dkim_domain"))
+
+def auth_columns() -> list:
+    """SPF, DKIM and DMARC verdicts and domains, as columns over a parsed message."""
+    return [_auth_item(r"(?i)spf=([\p{L}\p{N}_]+)").alias("spf"),
+            _auth_item(r"(?i)dkim=([\p{L}\p{N}_]+)").alias("dkim"),
+            _auth_item(r"(?i)dmarc=([\p{L}\p{N}_]+)").alias("dmarc"),
+            _auth_item(r"(?i)smtp\.mailfrom=([^\s;]+)").alias("spf_domain"),
+            _auth_item(r"(?i)header\.d=([^\s;]+)").alias("dkim_domain")]
+
+
+def with_auth(messages: DataFrame) -> DataFrame:
+    """Well-formed messages with the authentication columns added (a projection)."""
+    return well_formed(messages).select("*", *auth_columns())
+
+
+def auth_results(messages: DataFrame) -> DataFrame:
+    """SPF, DKIM and DMARC verdicts and domains from the first Authentication-Results."""
+    return with_auth(messages).select("path", "spf", "dkim", "dmarc", "spf_domain", "dkim_domain")
 
 
 def _aligns(a, b):
@@ -231,33 +239,42 @@ def _aligns(a, b):
     return (a == b) | a.endswith(F.concat(F.lit("."), b)) | b.endswith(F.concat(F.lit("."), a))
 
 
-def spoofing_flags(messages: DataFrame) -> DataFrame:
-    """aligned: a passing SPF or DKIM domain aligns with the sender domain;
-    spoofed: not aligned, or DMARC failed."""
-    auth = auth_results(messages)
-    m = well_formed(messages).select("path", "from_domain").join(auth, "path")
+def aligned_column():
+    """True when a passing SPF or DKIM domain aligns with the sender domain; never NULL.
+    Needs the columns of ``with_auth``."""
     spf_ok = F.coalesce((F.col("spf") == "pass") & _aligns(F.col("spf_domain"), F.col("from_domain")),
                         F.lit(False))
     dkim_ok = F.coalesce((F.col("dkim") == "pass") & _aligns(F.col("dkim_domain"), F.col("from_domain")),
                          F.lit(False))
-    aligned = spf_ok | dkim_ok
-    return m.select("path", "from_domain", aligned.alias("aligned"),
-                    (~aligned | F.coalesce(F.col("dmarc") == "fail", F.lit(False))).alias("spoofed"))
+    return spf_ok | dkim_ok
+
+
+def spoofing_flags(messages: DataFrame) -> DataFrame:
+    """aligned: a passing SPF or DKIM domain aligns with the sender domain;
+    spoofed: not aligned, or DMARC failed."""
+    aligned = aligned_column()
+    return with_auth(messages).select(
+        "path", "from_domain", aligned.alias("aligned"),
+        (~aligned | F.coalesce(F.col("dmarc") == "fail", F.lit(False))).alias("spoofed"))
+
+
+def reply_to_mismatch_column():
+    """Reply-to domain present and different from the sender domain (case-insensitive)."""
+    rt, fd = F.lower(F.col("reply_to_domain")), F.lower(F.col("from_domain"))
+    return rt.isNotNull() & (fd.isNull() | (rt != F.coalesce(fd, F.lit(""))))
 
 
 def header_anomalies(messages: DataFrame) -> DataFrame:
     """Reply-to domain mismatch and missing message id or date."""
-    rt, fd = F.lower(F.col("reply_to_domain")), F.lower(F.col("from_domain"))
     return well_formed(messages).select(
-        "path",
-        (rt.isNotNull() & (fd.isNull() | (rt != F.coalesce(fd, F.lit(""))))).alias("reply_to_mismatch"),
+        "path", reply_to_mismatch_column().alias("reply_to_mismatch"),
         F.col("message_id").isNull().alias("missing_message_id"),
         F.col("date").isNull().alias("missing_date"))
 
 
 def sender_domain_auth(messages: DataFrame) -> DataFrame:
     """Per sender domain: volume and pass/fail counts of SPF, DKIM and DMARC."""
-    m = well_formed(messages).select("path", "from_domain").join(auth_results(messages), "path")
+    m = with_auth(messages)
     return (m.groupBy("from_domain").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("spf") == "pass").alias("spf_pass"),
