@@ -91,9 +91,15 @@ def first_of_key(valid: DataFrame) -> DataFrame:
     return valid.join(firsts, on=KEY, how="inner")
 
 
+def valid_keys(raw: DataFrame) -> DataFrame:
+    """(email_id, from, to, date) of the rows that pass validation, persisted
+    because the key aggregate and the join back both read it."""
+    return with_reject_reason(raw).where(F.col("reason").isNull()).select("email_id", *KEY).persist()
+
+
 def duplicate_emails(raw: DataFrame) -> DataFrame:
     """Mark valid rows that repeat the key of an earlier valid row of the batch."""
-    valid = with_reject_reason(raw).where(F.col("reason").isNull()).select("email_id", *KEY)
+    valid = valid_keys(raw)
     return (first_of_key(valid)
             .select("email_id", "first_email_id",
                     (F.col("email_id") != F.col("first_email_id")).alias("is_duplicate")))
@@ -106,7 +112,7 @@ def stored_keys(store: DataFrame) -> DataFrame:
 
 def unseen_emails(raw: DataFrame, store: DataFrame) -> DataFrame:
     """Valid, batch-first rows whose key the store does not hold."""
-    valid = with_reject_reason(raw).where(F.col("reason").isNull()).select("email_id", *KEY)
+    valid = valid_keys(raw)
     firsts = first_of_key(valid).where(F.col("email_id") == F.col("first_email_id"))
     return firsts.join(stored_keys(store), on=KEY, how="left_anti").select("email_id", *KEY)
 
