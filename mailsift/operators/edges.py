@@ -18,17 +18,27 @@ PREFIX = "user"
 
 
 def convert_edge_list(lines: DataFrame, prefix: str = PREFIX) -> DataFrame:
-    """(line_id, from, to) for every well-formed line of (line_id, line)."""
+    """(ids..., from, to) for every well-formed line of a (ids..., line) frame;
+    columns other than ``line`` (such as line_id or file) are carried through."""
+    ids = [c for c in lines.columns if c != "line"]
     stripped = strip_ws(F.col("line"))
-    kept = (lines.select("line_id", stripped.alias("s"))
+    kept = (lines.select(*ids, stripped.alias("s"))
             .where((F.col("s") != "") & ~F.col("s").startswith("#"))
-            .select("line_id", F.split(F.col("s"), f"[{WS}]+", -1).alias("t"))
+            .select(*ids, F.split(F.col("s"), f"[{WS}]+", -1).alias("t"))
             .where(F.size("t") == 2))
-    return kept.select("line_id",
+    return kept.select(*ids,
                        F.concat(F.lit(prefix), F.col("t")[0]).alias("from"),
                        F.concat(F.lit(prefix), F.col("t")[1]).alias("to"))
 
 
+def convert_edge_files(spark, paths, out_path: str, prefix: str = PREFIX) -> int:
+    """Read plain-text edge-list files line by line, write the kept edges as
+    UTF-8 JSON Lines under ``out_path`` and return how many were written."""
+    from mailsift.sources.tables import read_text_lines
+
+    return write_edges_json(convert_edge_list(read_text_lines(spark, paths), prefix), out_path)
+
+
 def edge_count(edges: DataFrame) -> DataFrame:
     """Number of edges, repeats included."""
     return edges.agg(F.count(F.lit(1)).alias("edges"))

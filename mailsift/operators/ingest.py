@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.sources.tables import CORRUPT_COLUMN
 from mailsift.functions.columns import (
     address_ok,
     extract_address,
@@ -65,11 +66,16 @@ def sanitized_bodies(raw: DataFrame) -> DataFrame:
 def with_reject_reason(raw: DataFrame) -> DataFrame:
     """Add ``reason``: the first failed check, NULL when the row is valid.
 
+    Rows read from a shard file that did not parse get ``corrupt_file``.
+
     Checks run in order and stop at the first failure, so later (more costly)
     expressions such as body sanitizing only decide rows that passed before.
     """
     f, t, d, b = F.col("from"), F.col("to"), F.col("date"), F.col("body")
-    reason = (F.when(f.isNull(), "missing_from")
+    start = F.when(F.lit(False), F.lit(None).cast("string"))
+    if CORRUPT_COLUMN in raw.columns:
+        start = F.when(F.col(CORRUPT_COLUMN).isNotNull(), "corrupt_file")
+    reason = (start.when(f.isNull(), "missing_from")
               .when(t.isNull(), "missing_to")
               .when(~F.coalesce(address_ok(extract_address(f)), F.lit(False)), "invalid_from")
               .when(~F.coalesce(address_ok(extract_address(t)), F.lit(False)), "invalid_to")

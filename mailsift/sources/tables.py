@@ -40,19 +40,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+CORRUPT_COLUMN = "_corrupt_record"
+
+
 def read_json_shards(spark: SparkSession, paths, multiline: bool = True) -> DataFrame:
     """Read JSON email shards (top-level arrays, or JSON Lines with ``multiline=False``)
     under a declared schema and record each row's shard file name.
 
     A whole-array file cannot be split, so each shard is one task; that is why
-    shards are kept at a few thousand rows each.
+    shards are kept at a few thousand rows each. A file that does not parse
+    (such as a truncated array) comes back as one row carrying its text in
+    ``_corrupt_record``, which ingest reports as ``corrupt_file``.
     """
     from pyspark.sql import functions as F
 
-    df = (spark.read.schema(SHARD_SCHEMA).option("multiLine", multiline)
-          .option("mode", "PERMISSIVE").json(paths))
+    schema = T.StructType(SHARD_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    df = (spark.read.schema(schema).option("multiLine", multiline)
+          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN).json(paths))
     return df.withColumn("source_file", F.col("_metadata.file_name")).select(
-        *[f.name for f in RAW_EMAIL_SCHEMA.fields])
+        *[f.name for f in RAW_EMAIL_SCHEMA.fields], CORRUPT_COLUMN)
 
 
 def read_text_lines(spark: SparkSession, paths) -> DataFrame:

@@ -217,3 +217,28 @@ def test_timing_budget(spark, sf0001):
     t = time.time()
     q.clean_top_senders(spark, sf0001).collect()
     assert time.time() - t < 120
+
+
+def test_edge_files_job(spark, scratch):
+    # Made-up edge-list file.
+    src = os.path.join(scratch, "edges.txt")
+    with open(src, "w", encoding="utf-8") as fh:
+        fh.write("# header\n0\t1\n  007 3 \n\n1 2 # note\n5 5\r\n")
+    n = edges.convert_edge_files(spark, src, os.path.join(scratch, "out"))
+    assert n == 3
+    back = {tuple(r) for r in spark.read.json(os.path.join(scratch, "out")).select("from", "to").collect()}
+    assert back == {("user0", "user1"), ("user007", "user3"), ("user5", "user5")}
+
+
+def test_truncated_shard_is_reported(spark, scratch):
+    # Made-up shards: one good, one truncated mid-array.
+    good = [{"email_id": 1, "from": "A <a@x.example>", "to": "B <b@y.example>",
+             "date": "2024-01-02", "body": "hi"}]
+    with open(os.path.join(scratch, "good.json"), "w", encoding="utf-8") as fh:
+        json.dump(good, fh)
+    with open(os.path.join(scratch, "bad.json"), "w", encoding="utf-8") as fh:
+        fh.write('[{"email_id": 2, "from": "A <a@x.example>", "to": "B <b@y.ex')
+    raw = read_json_shards(spark, [os.path.join(scratch, "good.json"), os.path.join(scratch, "bad.json")])
+    store = spark.createDataFrame([], "`from` string, `to` string, `date` string")
+    got = {(r["source_file"], r["outcome"]) for r in ingest.ingest_email_shards(raw, store).collect()}
+    assert got == {("good.json", "accepted"), ("bad.json", "corrupt_file")}
