@@ -116,12 +116,15 @@ def enrich_reputation(indicators: DataFrame, reputation: DataFrame) -> DataFrame
 def aggregate_iocs(enriched: DataFrame) -> DataFrame:
     """One IOC per (type, trimmed lower-case value) with first/last seen,
     sources, severity, tags and the number of messages."""
+    # Every row of one indicator carries the same few source and tag lists, so
+    # collecting the distinct lists keeps each partial aggregate tiny even for
+    # an indicator found in a large share of all messages.
     return (enriched.withColumn("value", F.lower(strip_ws(F.col("value"))))
             .groupBy("type", "value")
             .agg(F.min("date").alias("first_seen"), F.max("date").alias("last_seen"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("sources")))).alias("sources"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("sources")))).alias("sources"),
                  F.max(severity_rank(F.col("severity"))).alias("_sev"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("tags")))).alias("tags"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("tags")))).alias("tags"),
                  F.count_distinct("path").alias("messages"))
             .select("type", "value", "first_seen", "last_seen", "sources",
                     severity_label(F.col("_sev")).alias("severity"), "tags", "messages"))
