@@ -20,10 +20,10 @@ Execution plan:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.operators.graph import connected_components
+from mailsift.operators.graph import connected_components, dense_index
 
 EPS = 0.01
 MIN_SAMPLES = 20
@@ -79,11 +79,8 @@ def dbscan(points: DataFrame, x: str = "polarity", y: str = "subjectivity",
         F.col("pid").alias("src"), F.col("qid").alias("dst"))
     comps = connected_components(links, core.select(F.col("pid").alias("node")))
     # Clusters are numbered by their least core email_id, which is the component
-    # root (pid is the least email_id of its coincident group). One row per
-    # cluster reaches this window.
-    labels = (comps.select("component").distinct()
-              .withColumn("cluster_label",
-                          (F.row_number().over(Window.orderBy("component")) - 1).cast("int")))
+    # root (pid is the least email_id of its coincident group).
+    labels = dense_index(comps.select("component").distinct(), "component", "cluster_label")
     core_labels = comps.join(labels, "component").select(F.col("node").alias("qid"), "cluster_label")
     border = (pairs.join(core, "pid", "left_anti")
               .join(core_labels, "qid")

@@ -73,3 +73,25 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     all_nodes = all_nodes.distinct()
     return (all_nodes.join(e.select(F.col("src").alias("node"), F.col("dst").alias("root")), "node", "left")
             .select("node", F.coalesce("root", "node").alias("component")))
+
+
+def dense_index(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out``: the 0-based position of each row in ascending ``col`` order
+    (``col`` unique), computed without funnelling rows through one task.
+
+    Rows are range-partitioned on ``col``; per-partition counts (one row per
+    partition) give each partition's offset through a running sum, and a row
+    number within the partition completes the position.
+    """
+    from pyspark.sql import Window
+
+    n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parted = df.repartitionByRange(n, col).withColumn("_part", F.spark_partition_id())
+    counts = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(col)
+    return (parted.withColumn("_r", F.row_number().over(within))
+            .join(F.broadcast(offsets), "_part")
+            .withColumn(out, (F.col("_offset") + F.col("_r") - 1).cast("int"))
+            .drop("_part", "_r", "_offset"))
