@@ -35,7 +35,7 @@ def _lexicon(spark, base):
 
 
 def _edges(spark, base):
-    return edges.convert_edge_list(read_table(spark, base, "edge_lines"))
+    return edges.convert_edge_list(read_table(spark, base, "edge_lines").select("line_id", "line"))
 
 
 def parsed_messages(spark: SparkSession, base: str) -> DataFrame:
