@@ -144,6 +144,35 @@ def test_dbscan_on_sentiment_points(spark, sf001):
     assert got_l == want_l
 
 
+def _odd_points():
+    """Made-up points for the test: a dense blob (many distinct points per
+    cell), 40 copies of one location, a lattice at exactly eps spacing,
+    negative coordinates and sparse noise."""
+    rng = np.random.default_rng(7)
+    blob = rng.normal([0.3, 0.4], 0.004, size=(1200, 2))
+    dups = np.tile([[0.31, 0.405]], (40, 1))
+    lattice = np.array([[0.5 + 0.01 * i, 0.8] for i in range(25)] + [[0.5, 0.8 + 0.01 * i] for i in range(1, 10)])
+    neg = rng.normal([-0.2, -0.3], 0.006, size=(200, 2))
+    noise = rng.uniform(-1, 1, size=(300, 2))
+    return np.vstack([blob, dups, lattice, neg, noise])
+
+
+@pytest.mark.parametrize("leaf_points", [1, 32])
+def test_dbscan_dense_cells_match_brute_force(spark, leaf_points):
+    xy = _odd_points()
+    ids = list(range(1000, 1000 + len(xy)))
+    emb = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in zip(ids, xy)],
+                                "email_id long, polarity double, subjectivity double").repartition(5)
+    want_n, want_l = brute_dbscan(ids, xy, 0.01, 6)
+    got_n = {r["email_id"]: r["neighbors"] for r in
+             cluster.neighbor_counts(emb, eps=0.01, min_samples=6, leaf_points=leaf_points).collect()}
+    got_l = {r["email_id"]: (r["cluster_label"], r["is_core"]) for r in
+             cluster.dbscan(emb, eps=0.01, min_samples=6, leaf_points=leaf_points).collect()}
+    assert got_n == want_n
+    assert got_l == want_l
+    assert len({lab for lab, _ in want_l.values()}) >= 3
+
+
 def test_labels_do_not_depend_on_partitioning(spark, sf001):
     pts = q.email_sentiment(spark, sf001)
     a = {tuple(r) for r in cluster.dbscan(pts.repartition(1)).collect()}
