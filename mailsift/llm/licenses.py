@@ -54,7 +54,7 @@ def match_notices(files: DataFrame, templates: DataFrame, min_cosine: float = MI
     lightest terms of a template as long as they alone can't reach
     ``min_cosine`` loses no match.
     """
-    tf = saved(templates.select(F.monotonically_increasing_id().alias("template"), "license", F.explode(_terms(F.col("text"))).alias("term"))
+    tf = saved(templates.select(F.xxhash64("license", "text").alias("template"), "license", F.explode(_terms(F.col("text"))).alias("term"))
                .groupBy("template", "license", "term").agg(F.count(F.lit(1)).alias("tf")), "license-terms")
     vocabulary = [r["term"] for r in tf.select("term").distinct().collect()]  # as long as the templates are
     known = F.array(*map(F.lit, vocabulary)) if vocabulary else F.array().cast("array<string>")
