@@ -1,10 +1,11 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-Every string of ``length`` bytes holds an anchor: the substring of half that
-length with the least hash in it. Equal strings hold equal anchors at the same
-place, so only the surroundings of anchors that occur twice have to be compared.
-Surroundings that are equal as a whole are repeated as a whole. The others are
-gathered by anchor and compared in a suffix array: from its Burrows-Wheeler
+Every string of ``length`` bytes has an anchor: the first of its substrings of
+half that length with the least hash. Neighbouring strings mostly share one, and
+the text that they cover together is the window of this anchor. Equal strings
+have equal anchors at the same place, so only windows whose anchor occurs twice
+have to be compared. Windows that are equal as a whole are repeated as a whole.
+The others are gathered by anchor and compared in a suffix array: from its Burrows-Wheeler
 transform, intervals of suffixes with a common prefix are extended backwards,
 breadth first, which finds the common prefixes of neighbours by increasing
 length. It stops at ``length``; neighbours still without a value share more.
@@ -23,9 +24,12 @@ from pyspark.sql import functions as F
 from mailsift.llm.common import TEXT_KEY, mix, saved, text_or_empty, with_text_key
 
 MIN_BYTES = 400
-#: Bytes of text in one suffix array, and surroundings of one anchor that may be in it.
+#: Bytes of text in one suffix array, and windows of one anchor that may be in it.
 ARRAY_BYTES, ANCHOR_WINDOWS = 1 << 20, 1500
 
+#: Characters of text whose windows a task holds at a time.
+PART_CHARS = 4 << 20
+
 _BASE = 0x9E3779B97F4A7C15
 _SPAN = "array<struct<start:int,end:int>>"
 
@@ -59,16 +63,36 @@ def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
     return values
 
 
-def find_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, RollingHash]:
-    """Starts and hashes of the anchors: the least of each run, all of equal ones."""
+def find_windows(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of a text of at least ``length`` bytes: start, end, ``anchor`` (its
+    hash) and ``around`` (a hash of the window and of the anchor's place in it)."""
     size = length // 2
-    hashes, starts = RollingHash(data), np.arange(len(data) - size + 1)
-    h = hashes.of(starts, starts + size)
+    hashes, places = RollingHash(data), np.arange(len(data) - size + 1)
+    h = hashes.of(places, places + size)
     run = length - size + 1
-    least = _sliding(h, run, np.minimum)
+    least = _sliding(h, run, np.minimum)  # for the string that starts at each place
     edge = np.zeros(run - 1, np.uint64)
-    at = np.flatnonzero(h == _sliding(np.concatenate([edge, least, edge]), run, np.maximum))
-    return at, h[at], hashes
+    is_anchor = h == _sliding(np.concatenate([edge, least, edge]), run, np.maximum)
+    anchors = np.flatnonzero(is_anchor)
+    # The anchor changes where the least hash does, and after a string that starts with its anchor.
+    start = np.flatnonzero(np.append(True, (np.diff(least) != 0) | is_anchor[:len(least) - 1]))
+    k = np.searchsorted(anchors, start)
+    while (other := h[anchors[k]] != least[start]).any():
+        k[other] += 1
+    anchor = anchors[k]
+    new = np.append(True, np.diff(anchor) != 0)
+    start, anchor = start[new], anchor[new]
+    end = np.append(start[1:], len(least)) - 1 + length
+    around = mix(hashes.of(start, end) + (anchor - start).astype(np.uint64))
+    return start, end, h[anchor].view(np.int64), around.view(np.int64)
+
+
+def _argsort(keys: np.ndarray) -> np.ndarray:
+    """``np.argsort``, by the much faster plain sort where key and position fit in one number."""
+    bits = len(keys).bit_length()
+    if int(keys.max()) >> (63 - bits):
+        return np.argsort(keys)
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
 
 
 def suffix_classes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,14 +100,14 @@ def suffix_classes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     first ``length`` or more symbols, and for each rank the class of suffixes with
     ``length`` equal first symbols."""
     n, symbols = len(data), 257
-    depth = min(7, max(1, length // 2))
+    depth = min(5, max(1, length // 2))
     padded = np.append(data, np.zeros(depth, np.int64))
     key = np.zeros(n, np.int64)
     for k in range(depth):
         key = key * symbols + padded[k:n + k]
     boundary, level = np.arange(n + 1) % n == 0, 0
     while True:
-        order = np.argsort(key)
+        order = _argsort(key)
         new = np.append(True, np.diff(key[order]) != 0)
         if depth >= length:
             break
@@ -107,7 +131,7 @@ def suffix_classes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
         sizes = ends - starts
         ranks = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
         group = np.repeat(np.arange(len(starts)), sizes) * symbols + bwt[ranks]
-        by = np.argsort(group)
+        by = _argsort(group)
         group, ranks = group[by], ranks[by]
         first = np.flatnonzero(np.append(True, np.diff(group) != 0))
         starts, ends = np.minimum.reduceat(back[ranks], first), np.maximum.reduceat(back[ranks], first) + 1
@@ -160,53 +184,46 @@ def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return [(int(a), int(b) + length) for a, b in zip(starts[np.r_[0, gaps + 1]], starts[np.r_[gaps, len(starts) - 1]])]
 
 
-def _anchor_rows(texts: DataFrame, length: int) -> DataFrame:
-    """One row for each anchor: where it is, its hash, and the extent and hash of
-    the surroundings that all strings with this anchor lie in."""
+def _windows(texts: DataFrame, length: int) -> DataFrame:
+    """The windows of all texts, without their bytes."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for a, b, text in zip(batch[TEXT_KEY[0]], batch[TEXT_KEY[1]], batch["text"]):
-                data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-                if len(data) < length:
-                    continue
-                at, anchor, hashes = find_anchors(data, length)
-                start, end = np.maximum(at - (length - length // 2), 0), np.minimum(at + length, len(data))
-                found.append(pd.DataFrame({
-                    TEXT_KEY[0]: a, TEXT_KEY[1]: b, "at": at, "before": at - start, "after": end - at,
-                    "anchor": anchor.view(np.int64), "around": mix(hashes.of(start, end) + (at - start).astype(np.uint64)).view(np.int64)}))
-                if len(found) >= 500:
-                    yield pd.concat(found)
-                    found = []
-            if found:
-                yield pd.concat(found)
-
-    return texts.mapInPandas(rows, f"{TEXT_KEY[0]} long, {TEXT_KEY[1]} long, at int, before int, after int, anchor long, around long")
-
-
-def _cut_windows(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """``windows`` with their bytes."""
-    wanted = windows.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("anchor", "around", "n", "at", "before", "after")).alias("w"))
+            sizes = batch["text"].str.len()
+            for _, part in batch.groupby(sizes.cumsum() // PART_CHARS):
+                data = [np.frombuffer(t.encode("utf-8", "surrogatepass"), np.uint8) for t in part["text"]]
+                long = [len(d) >= length for d in data]
+                found = [find_windows(d, length) for d, is_long in zip(data, long) if is_long]
+                if found:
+                    columns = dict(zip(["start", "end", "anchor", "around"], map(np.concatenate, zip(*found))))
+                    counts = [len(f[0]) for f in found]
+                    yield pd.DataFrame(columns | {c: np.repeat(part[c].to_numpy()[long], counts) for c in TEXT_KEY})
+
+    return texts.mapInPandas(rows, f"start int, end int, anchor long, around long, {TEXT_KEY[0]} long, {TEXT_KEY[1]} long")
+
+
+def _with_bytes(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """``windows`` as (text_a, text_b, start, anchor, around, n, bytes)."""
+    wanted = windows.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("start", "end", "anchor", "around", "n")).alias("w"))
+    columns = ["text_a", "text_b", "start", "anchor", "around", "n", "bytes"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [*TEXT_KEY, "anchor", "around", "n", "at", "before", "bytes"]
         for batch in batches:
             rows = []
             for a, b, text, ws in zip(batch[TEXT_KEY[0]], batch[TEXT_KEY[1]], batch["text"], batch["w"]):
                 data = text.encode("utf-8", "surrogatepass")
-                rows += [(a, b, w["anchor"], w["around"], w["n"], w["at"], w["before"], data[w["at"] - w["before"]:w["at"] + w["after"]]) for w in ws]
+                rows += [(a, b, w["start"], w["anchor"], w["around"], w["n"], data[w["start"]:w["end"]]) for w in ws]
                 if len(rows) > 20_000:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
             yield pd.DataFrame(rows, columns=columns)
 
     return texts.join(saved(wanted, "wanted-windows"), TEXT_KEY).mapInPandas(
-        cut, f"{TEXT_KEY[0]} long, {TEXT_KEY[1]} long, anchor long, around long, n long, at int, before int, bytes binary")
+        cut, "text_a long, text_b long, start int, anchor long, around long, n long, bytes binary")
 
 
 def _compare_by_suffixes(windows: DataFrame, length: int) -> DataFrame:
-    """(anchor, around, spans): repeated ranges, relative to the anchor."""
+    """(anchor, around, spans): the repeated ranges of each window, from its start."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[tuple[int, int], tuple] = {}
@@ -214,12 +231,12 @@ def _compare_by_suffixes(windows: DataFrame, length: int) -> DataFrame:
 
         def flush() -> pd.DataFrame:
             rows = list(held.values())
-            starts = repeated_starts([r.bytes for r in rows], [((r[0], r[1]), r.at - r.before) for r in rows], [r.n for r in rows], length)
+            starts = repeated_starts([r.bytes for r in rows], [((r.text_a, r.text_b), r.start) for r in rows], [r.n for r in rows], length)
             return pd.DataFrame({"anchor": [r.anchor for r in rows], "around": [r.around for r in rows],
-                                 "spans": [[{"start": a - r.before, "end": b - r.before} for a, b in _runs(s, length)] for r, s in zip(rows, starts)]})
+                                 "spans": [[{"start": a, "end": b} for a, b in _runs(s, length)] for s in starts]})
 
         for batch in batches:
-            for row in _plain(batch):
+            for row in batch.itertuples(index=False):
                 if row.anchor != last and size >= ARRAY_BYTES:
                     yield flush()
                     held, size = {}, 0
@@ -234,29 +251,27 @@ def _compare_by_suffixes(windows: DataFrame, length: int) -> DataFrame:
             .mapInPandas(compare, f"anchor long, around long, spans {_SPAN}"))
 
 
-def _plain(batch: pd.DataFrame):
-    """Rows of a batch; the key columns have names that itertuples would change."""
-    return batch.rename(columns={TEXT_KEY[0]: "text_a", TEXT_KEY[1]: "text_b"}).itertuples(index=False)
-
-
 def _compare_by_counts(windows: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with too many surroundings for one suffix array: the
-    strings in them are counted by their hashes."""
+    """The same for anchors with too many windows for one suffix array: the strings
+    in them are counted by their hashes."""
+    same = ["text_a", "text_b", "anchor", "around", "n"]
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for r in _plain(batch):
-                data = np.frombuffer(r.bytes, np.uint8)
-                starts = np.arange(len(data) - length + 1)
-                yield pd.DataFrame({
-                    "string": RollingHash(data).of(starts, starts + length).view(np.int64), TEXT_KEY[0]: r.text_a, TEXT_KEY[1]: r.text_b,
-                    "place": starts + r.at - r.before, "anchor": r.anchor, "around": r.around, "n": r.n, "start": starts - r.before})
-
-    found = saved(windows.mapInPandas(strings, f"string long, {TEXT_KEY[0]} long, {TEXT_KEY[1]} long, place long, anchor long, around long, n long, start int"), "hot-strings")
-    repeated = (found.groupBy("string", *TEXT_KEY, "place").agg(F.max("n").alias("n"))
+            for first in range(0, len(batch), 1000):
+                rows = batch.iloc[first:first + 1000]
+                data = [np.frombuffer(b, np.uint8) for b in rows["bytes"]]
+                starts = [np.arange(len(d) - length + 1) for d in data]
+                out = rows[[*same, "start"]].loc[rows.index.repeat([len(s) for s in starts])]
+                at = np.concatenate(starts)
+                yield out.assign(string=np.concatenate([RollingHash(d).of(s, s + length) for d, s in zip(data, starts)]).view(np.int64),
+                                 at=at, place=out["start"].to_numpy() + at).drop(columns="start")
+
+    found = saved(windows.mapInPandas(strings, "string long, text_a long, text_b long, place long, anchor long, around long, n long, at int"), "hot-strings")
+    repeated = (found.groupBy("string", "text_a", "text_b", "place").agg(F.max("n").alias("n"))
                 .groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string"))
     return (found.join(saved(repeated, "repeated-strings"), "string")
-            .groupBy("anchor", "around").agg(F.transform(F.collect_set("start"), lambda s: F.struct(
+            .groupBy("anchor", "around").agg(F.transform(F.collect_set("at"), lambda s: F.struct(
                 s.alias("start"), (s + length).cast("int").alias("end"))).alias("spans")))
 
 
@@ -266,24 +281,23 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, text_col: str = "te
     overlapping byte ranges that together are the bytes to remove."""
     texts = with_text_key(docs.select(F.col(text_col).alias("t")), "t").select(*TEXT_KEY, text_or_empty("t").alias("text"))
     texts = texts.where(F.octet_length("text") >= length)
-    anchors = saved(_anchor_rows(texts, length), "anchors")
-    repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
+    windows = saved(_windows(texts, length), "windows")
+    repeated = windows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
     repeated = saved(repeated.where("n > 1").select("anchor", (F.col("a") == F.col("b")).alias("alike")), "repeated-anchors")
-    anchors = saved(anchors.join(repeated, "anchor"), "live-anchors")
+    windows = saved(windows.join(repeated, "anchor"), "repeated-windows")
 
-    windows = anchors.where("not alike").groupBy("anchor", "around").agg(
-        F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in (*TEXT_KEY, "at", "before", "after")])
-    windows = saved(windows, "anchor-windows")
-    hot = windows.groupBy("anchor").agg(F.count(F.lit(1)).alias("windows")).where(F.col("windows") > anchor_windows).select("anchor")
+    distinct = saved(windows.where("not alike").groupBy("anchor", "around").agg(
+        F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in (*TEXT_KEY, "start", "end")]), "distinct-windows")
+    hot = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("windows")).where(F.col("windows") > anchor_windows).select("anchor")
     hot = saved(hot, "hot-anchors")
-    found = _compare_by_suffixes(_cut_windows(texts, windows.join(hot, "anchor", "left_anti")), length)
+    found = _compare_by_suffixes(_with_bytes(texts, distinct.join(hot, "anchor", "left_anti")), length)
     if not hot.isEmpty():
-        found = found.union(_compare_by_counts(_cut_windows(texts, windows.join(hot, "anchor", "left_semi")), length))
+        found = found.union(_compare_by_counts(_with_bytes(texts, distinct.join(hot, "anchor", "left_semi")), length))
     found = saved(found.where(F.size("spans") > 0), "window-spans")
 
-    alike = anchors.where("alike").select(*TEXT_KEY, (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))
-    partly = (anchors.where("not alike").join(found, ["anchor", "around"]).select(*TEXT_KEY, "at", F.explode("spans").alias("s"))
-              .select(*TEXT_KEY, (F.col("at") + F.col("s.start")).alias("start"), (F.col("at") + F.col("s.end")).alias("end")))
+    alike = windows.where("alike").select(*TEXT_KEY, "start", "end")
+    partly = (windows.where("not alike").join(found, ["anchor", "around"]).select(*TEXT_KEY, "start", F.explode("spans").alias("s"))
+              .select(*TEXT_KEY, (F.col("start") + F.col("s.start")).alias("start"), (F.col("start") + F.col("s.end")).alias("end")))
     return (alike.union(partly).distinct().groupBy(*TEXT_KEY)
             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
@@ -300,7 +314,8 @@ def _cut(data: bytes, spans) -> tuple[bytes, int, int]:
     return left, len(data) - len(left), runs
 
 
-def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, text_col: str = "text", digest: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, text_col: str = "text", digest: bool = False,
+                   anchor_windows: int = ANCHOR_WINDOWS) -> DataFrame:
     """``docs`` with n_bytes, n_removed, n_spans (long) and ``kept`` (binary).
 
     Texts are taken as UTF-8 bytes, NULL as empty. Each byte is removed that is
@@ -320,6 +335,6 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, text_col: str = "te
             rows.append((len(data), removed, runs, hashlib.sha256(kept).hexdigest() if digest else kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", result])
 
-    spans = saved(repeated_spans(docs, length, text_col).withColumnRenamed("spans", "__spans"), "repeated-spans")
+    spans = saved(repeated_spans(docs, length, text_col, anchor_windows).withColumnRenamed("spans", "__spans"), "repeated-spans")
     joined = with_text_key(docs, text_col).join(spans, TEXT_KEY, "left").withColumn("__cut", cut(text_or_empty(text_col), F.col("__spans")))
     return joined.withColumns({c: F.col("__cut")[c] for c in ("n_bytes", "n_removed", "n_spans", result)}).drop("__cut", "__spans", *TEXT_KEY)
