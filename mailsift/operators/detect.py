@@ -4,7 +4,7 @@ Reference lists (reputation entries, URL watchlist, protected domains, known
 people, detection rules) are small curated tables. Joins against them are
 broadcast only after their row count is checked against ``MAX_LIST_ROWS``;
 larger lists fall back to ordinary shuffle joins. Rule conditions are Spark
-SQL text, compiled once on the driver into one projection, so every rule is
+SQL text, compiled once on the driver into projections, so rules are
 evaluated inside the same generated code as the features.
 """
 
@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.columns import WS, strip_ws
@@ -25,6 +26,8 @@ from mailsift.operators.messages import (
 )
 
 MAX_LIST_ROWS = 1_000_000
+#: Rules compiled into one projection; more rules take further scans of the features.
+RULES_PER_SCAN = 500
 
 # Severity labels from least to most severe.
 SEVERITIES = ["low", "medium", "high", "critical"]
@@ -158,15 +161,12 @@ def suspicious_urls(messages: DataFrame, watchlist: DataFrame) -> DataFrame:
                                              "pattern_match")
 
 
-def _valid_java_regex(pattern: str) -> bool:
+def _valid_java_regex(spark: SparkSession, pattern: str) -> bool:
     """Check a pattern with the JVM's own regex compiler."""
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
     try:
         spark._jvm.java.util.regex.Pattern.compile(pattern)
         return True
-    except Exception:
+    except IllegalArgumentException:  # PySpark's name for the JVM's PatternSyntaxException
         return False
 
 
@@ -204,17 +204,14 @@ def bec_signals(messages: DataFrame, people: DataFrame) -> DataFrame:
 
 def url_flags(urls: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Add host, suspicious_tld, matched_patterns and pattern_match to rows with a
-    ``url`` column. The watchlist is a handful of curated entries, so it is
-    collected (after a size check) and compiled into the projection; invalid
-    patterns are dropped up front since they can never match."""
-    n = watchlist.count()
-    if n > MAX_LIST_ROWS:
-        raise ValueError(f"url watchlist has {n} rows; at most {MAX_LIST_ROWS} are compiled")
-    rows = watchlist.select("entry_id", "kind", "value").collect()
-    tlds = sorted({r["value"].strip().lower() for r in rows if r["kind"] == "tld" and r["value"] is not None})
+    ``url`` column. Top-level domains are looked up by a join. Patterns are code
+    that analysts maintain, so they are compiled into the projection; invalid
+    ones are dropped up front since they can never match."""
+    tlds = (watchlist.where((F.col("kind") == "tld") & F.col("value").isNotNull())
+            .select(F.lower(strip_ws(F.col("value"))).alias("_tld")).distinct().withColumn("_listed_tld", F.lit(True)))
     patterns = []
-    for r in sorted((r for r in rows if r["kind"] == "pattern"), key=lambda r: r["entry_id"]):
-        if r["value"] is None or not _valid_java_regex(r["value"]):
+    for r in watchlist.where(F.col("kind") == "pattern").orderBy("entry_id").select("entry_id", "value").collect():
+        if r["value"] is None or not _valid_java_regex(watchlist.sparkSession, r["value"]):
             continue
         patterns.append((int(r["entry_id"]), r["value"]))
     host = url_host(F.col("url"))
@@ -222,9 +219,8 @@ def url_flags(urls: DataFrame, watchlist: DataFrame) -> DataFrame:
     matched = (F.array_compact(F.array(*[F.when(F.col("url").rlike(p), F.lit(i).cast("bigint"))
                                          for i, p in patterns]))
                if patterns else F.array().cast("array<bigint>"))
-    return (urls.withColumn("host", host)
-            .withColumn("suspicious_tld",
-                        F.coalesce(F.lower(tld).isin(tlds) if tlds else F.lit(False), F.lit(False)))
+    return (urls.withColumn("host", host).withColumn("_tld", F.lower(tld)).join(small(tlds), "_tld", "left")
+            .withColumn("suspicious_tld", F.coalesce("_listed_tld", F.lit(False))).drop("_tld", "_listed_tld")
             .withColumn("matched_patterns", matched)
             .withColumn("pattern_match", F.size("matched_patterns") > 0))
 
@@ -273,10 +269,7 @@ def message_features(messages: DataFrame, reputation: DataFrame, watchlist: Data
 
 
 def load_rules(rules: DataFrame) -> list:
-    """Enabled rules as (rule_id, condition, score, tags), after a size check."""
-    n = rules.count()
-    if n > 10_000:
-        raise ValueError(f"{n} detection rules; at most 10000 are compiled into one projection")
+    """Enabled rules as (rule_id, condition, score, tags)."""
     return [(r["rule_id"], r["condition"], float(r["score"]), list(r["tags"] or []))
             for r in rules.where(F.col("enabled")).orderBy("rule_id").collect()]
 
@@ -288,13 +281,18 @@ def rule_hits(features: DataFrame, rules: DataFrame) -> DataFrame:
         return features.select("path", F.lit(None).cast("string").alias("rule_id"),
                                F.lit(None).cast("double").alias("score"),
                                F.lit(None).cast("array<string>").alias("tags")).where(F.lit(False))
-    hits = F.array(*[
-        F.when(F.coalesce(F.expr(cond).cast("boolean"), F.lit(False)),
-               F.struct(F.lit(rid).alias("rule_id"), F.lit(score).alias("score"),
-                        F.array(*[F.lit(t) for t in tags]).cast("array<string>").alias("tags")))
-        for rid, cond, score, tags in compiled])
-    return (features.select("path", F.explode(F.array_compact(hits)).alias("h"))
-            .select("path", "h.rule_id", "h.score", "h.tags"))
+
+    def hits_of(some: list) -> DataFrame:
+        hits = F.array(*[
+            F.when(F.coalesce(F.expr(cond).cast("boolean"), F.lit(False)),
+                   F.struct(F.lit(rid).alias("rule_id"), F.lit(score).alias("score"),
+                            F.array(*[F.lit(t) for t in tags]).cast("array<string>").alias("tags")))
+            for rid, cond, score, tags in some])
+        return (features.select("path", F.explode(F.array_compact(hits)).alias("h"))
+                .select("path", "h.rule_id", "h.score", "h.tags"))
+
+    return reduce(DataFrame.union, [hits_of(compiled[k:k + RULES_PER_SCAN])
+                                    for k in range(0, len(compiled), RULES_PER_SCAN)])
 
 
 def score_severity(score: Column) -> Column:
@@ -336,8 +334,8 @@ def security_alerts(verdicts: DataFrame, hits: DataFrame, messages: DataFrame) -
     pos = F.regexp_instr(body, F.lit(pay_re))
     excerpt = F.when(pos > 0, F.substring(body, F.greatest(pos - 40, F.lit(1)), 120))
     ev = F.array_compact(F.flatten(F.array(
-        F.transform(F.slice(F.col("urls"), 1, 5), lambda u: F.concat(F.lit("url: "), u)),
-        F.transform(F.slice(F.col("attachments"), 1, 5), lambda a: F.concat(F.lit("attachment: "), a)),
+        F.transform(F.col("urls"), lambda u: F.concat(F.lit("url: "), u)),
+        F.transform(F.col("attachments"), lambda a: F.concat(F.lit("attachment: "), a)),
         F.array(F.concat(F.lit("from: "), F.col("from")), F.concat(F.lit("text: "), excerpt)))))
     return (ph.join(rule_ids, "path", "left").join(well_formed(messages).select("path", "body"), "path", "left")
             .select("path", "message_id", "score",

@@ -5,7 +5,9 @@ Uses the alternating large-star / small-star rounds of Kiveris et al.
 grouped minimum and a join, the number of rounds grows with the logarithm of
 the component diameter, and every round's edge set is checkpointed to the
 session's reliable checkpoint folder so that lineage stays short and a lost
-executor only repeats the current round.
+executor only repeats the current round. The minima are checkpointed before
+they are joined: the join then deals out the edges by itself, and adaptive
+execution can split those of a hub node over several tasks.
 
 Labels may be any orderable type (strings compare in code-point order); the
 component of a node is the least label reachable from it.
@@ -23,14 +25,14 @@ def _canonical(edges: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     sym = e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    mins = sym.groupBy("src").agg(F.min("dst").alias("m"))
+    mins = sym.groupBy("src").agg(F.min("dst").alias("m")).checkpoint()
     return (sym.join(mins, "src").where(F.col("dst") > F.col("src"))
             .select(F.col("dst").alias("src"), F.least("m", "src").alias("dst")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     hi_lo = e.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
-    mins = hi_lo.groupBy("hi").agg(F.min("lo").alias("m"))
+    mins = hi_lo.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint()
     j = hi_lo.join(mins, "hi")
     return (j.select(F.col("lo").alias("src"), F.col("m").alias("dst"))
             .unionByName(mins.select(F.col("hi").alias("src"), F.col("m").alias("dst"))))
@@ -47,25 +49,18 @@ def _is_star(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns src, dst) and ``nodes``
     (column node). ``component`` is the least label connected to the node."""
     e = _canonical(edges.select("src", "dst"))
-    converged = False
-    previous = []
-    for _ in range(max_rounds):
+    while True:
         large = _canonical(_large_star(e)).persist()
         small = _canonical(_small_star(large)).persist()
         e = small.checkpoint()
-        for df in previous + [large, small]:
-            df.unpersist()
-        previous = []
+        large.unpersist()
+        small.unpersist()
         if _is_star(e):
-            converged = True
             break
-    if not converged:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     all_nodes = edges.select(F.col("src").alias("node")).unionByName(
         edges.select(F.col("dst").alias("node")))
     if nodes is not None:

@@ -6,10 +6,10 @@ body that pass the checks below, and when its key — the exact raw
 valid row of the same batch. Every row gets exactly one outcome, so outcome
 counts always add up to the input.
 
-Deduplication is an aggregate (smallest email_id per key, with map-side
-partial aggregation) joined back on the key, rather than a window: a single
-hot key then costs one partial-aggregate row per task instead of one task
-holding all of its rows, and adaptive execution can split a skewed join.
+Deduplication is an aggregate rather than a window: the smallest email_id per
+key is the row that claims it. A hot key then costs one partial-aggregate row
+per task instead of one task holding all of its rows. Only short columns take
+part; bodies are read again for the accepted rows alone.
 """
 
 from __future__ import annotations
@@ -93,7 +93,8 @@ def reject_reasons(raw: DataFrame) -> DataFrame:
 
 def first_of_key(valid: DataFrame) -> DataFrame:
     """Add first_email_id, the smallest email_id of the row's key among ``valid``."""
-    firsts = valid.groupBy(*KEY).agg(F.min("email_id").alias("first_email_id"))
+    # Checkpointed, so that the join can split the rows of a hot key over tasks.
+    firsts = valid.groupBy(*KEY).agg(F.min("email_id").alias("first_email_id")).checkpoint()
     return valid.join(firsts, on=KEY, how="inner")
 
 
@@ -111,35 +112,49 @@ def duplicate_emails(raw: DataFrame) -> DataFrame:
                     (F.col("email_id") != F.col("first_email_id")).alias("is_duplicate")))
 
 
-def stored_keys(store: DataFrame) -> DataFrame:
-    """Distinct keys held by the store (it is unique on them, but be safe)."""
-    return store.select(*KEY).dropDuplicates()
+def new_keys(valid: DataFrame, store: DataFrame) -> DataFrame:
+    """(email_id, from, to, date) of the first valid row of each key that the store does not hold."""
+    firsts = valid.groupBy(*KEY).agg(F.min("email_id").alias("email_id"))
+    return firsts.join(store.select(*KEY), on=KEY, how="left_anti").select("email_id", *KEY)
 
 
 def unseen_emails(raw: DataFrame, store: DataFrame) -> DataFrame:
     """Valid, batch-first rows whose key the store does not hold."""
-    valid = valid_keys(raw)
-    firsts = first_of_key(valid).where(F.col("email_id") == F.col("first_email_id"))
-    return firsts.join(stored_keys(store), on=KEY, how="left_anti").select("email_id", *KEY)
+    return new_keys(with_reject_reason(raw).where(F.col("reason").isNull()), store)
 
 
 def ingest_outcomes(raw: DataFrame, store: DataFrame) -> DataFrame:
     """Outcome of every raw row: a rejection reason, ``duplicate`` or ``accepted``.
 
-    Returns the raw columns plus ``outcome``. Keys are compared as exact raw
-    strings; rejected rows never claim a key.
+    Returns (email_id, source_file, from, to, date, outcome). Keys are compared
+    as exact raw strings; rejected rows never claim a key. A valid row without an
+    email_id is an error: ``with_ids`` gives incoming rows theirs.
     """
-    # Validation is the costly part and feeds two branches; persist it once.
-    labelled = with_reject_reason(raw).persist()
-    valid = labelled.where(F.col("reason").isNull()).select("email_id", *KEY)
-    firsts = first_of_key(valid).where(F.col("email_id") == F.col("first_email_id"))
-    fresh = firsts.join(stored_keys(store), on=KEY, how="left_anti").select(
-        "email_id", F.lit(True).alias("_fresh"))
+    # Validation is the costly part and feeds two branches; persist its short result.
+    labelled = with_reject_reason(raw).select("email_id", "source_file", *KEY, "reason").persist()
+    fresh = new_keys(labelled.where(F.col("reason").isNull()), store).select(
+        "email_id", F.lit("accepted").alias("_fresh"))
+    no_id = F.when(F.col("email_id").isNull(), F.raise_error(F.lit("an email has no email_id")).cast("string"))
     return (labelled.join(fresh, on="email_id", how="left")
-            .withColumn("outcome", F.coalesce(
-                F.col("reason"),
-                F.when(F.col("_fresh"), F.lit("accepted")).otherwise(F.lit("duplicate"))))
-            .drop("_fresh", "reason"))
+            .withColumn("outcome", F.coalesce("reason", no_id, "_fresh", F.lit("duplicate")))
+            .select("email_id", "source_file", *KEY, "outcome"))
+
+
+def with_ids(raw: DataFrame, store: DataFrame, order=("source_file",)) -> DataFrame:
+    """``raw`` with an ``email_id`` for every row that has none: above all ids in use,
+    and ascending by ``order``, then by the place in which rows were read.
+
+    Spark may number rows differently when it computes them again, so write the
+    result before using it more than once.
+    """
+    if "email_id" not in raw.columns:
+        raw = raw.withColumn("email_id", F.lit(None).cast("bigint"))
+    used = store.select("email_id").union(raw.select("email_id")).agg(F.max("email_id")).first()[0]
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (raw.withColumn("_read", F.monotonically_increasing_id())
+            .repartitionByRange(parts, *order, "_read").sortWithinPartitions(*order, "_read")
+            .withColumn("email_id", F.coalesce("email_id", F.lit((used or 0) + 1) + F.monotonically_increasing_id()))
+            .drop("_read"))
 
 
 def ingest_email_shards(raw: DataFrame, store: DataFrame) -> DataFrame:
@@ -147,11 +162,12 @@ def ingest_email_shards(raw: DataFrame, store: DataFrame) -> DataFrame:
     return ingest_outcomes(raw, store).select("email_id", "source_file", "outcome")
 
 
-def accepted_emails(outcomes: DataFrame) -> DataFrame:
-    """Accepted rows in stored form: body sanitized, ``system`` dropped."""
-    return (outcomes.where(F.col("outcome") == "accepted")
-            .select("email_id", "from", "to", "date", "subject",
-                    sanitize_body(F.col("body")).alias("body"), "attachments"))
+def accepted_emails(raw: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The accepted rows of ``raw`` in stored form: body sanitized, ``system`` and the
+    columns about the file dropped, every other field as it came."""
+    accepted = outcomes.where(F.col("outcome") == "accepted").select("email_id")
+    return (raw.join(accepted, "email_id", "left_semi").withColumn("body", sanitize_body(F.col("body")))
+            .drop("system", "source_file", "position", CORRUPT_COLUMN))
 
 
 def ingest_audit(outcomes: DataFrame) -> DataFrame:
@@ -175,12 +191,12 @@ def clean_daily_traffic(outcomes: DataFrame) -> DataFrame:
             .groupBy("day").agg(F.count(F.lit(1)).alias("count")))
 
 
-def store_after_ingest(store: DataFrame, outcomes: DataFrame, write_time=None) -> DataFrame:
+def store_after_ingest(store: DataFrame, raw: DataFrame, outcomes: DataFrame, write_time=None) -> DataFrame:
     """The store with the accepted rows of a batch appended (origin 'ingested')."""
     stamp = F.current_timestamp() if write_time is None else F.lit(write_time).cast("timestamp")
     old = store.select("email_id", "from", "to", "date", "subject", "body", "attachments",
                        "stored_at", F.lit("stored").alias("origin"))
-    new = accepted_emails(outcomes).select(
+    new = accepted_emails(raw, outcomes).select(
         "email_id", "from", "to", "date", "subject", "body", "attachments",
         stamp.alias("stored_at"), F.lit("ingested").alias("origin"))
     return old.unionByName(new)

@@ -46,6 +46,7 @@ PARSED_SCHEMA = T.StructType([
 
 def _parse_one(content: bytes) -> dict:
     """Parse one message; runs inside Python workers."""
+    import base64
     import email
     import hashlib
     import re
@@ -65,6 +66,8 @@ def _parse_one(content: bytes) -> dict:
     current = None
     for line in re.split(rb"\r?\n", head):
         if line[:1] in (b" ", b"\t"):
+            if not headers:
+                return {"error": "malformed"}
             if current is not None:
                 headers[current[0]].append(line)
             continue
@@ -97,10 +100,27 @@ def _parse_one(content: bytes) -> dict:
 
     msg = email.message_from_bytes(content, policy=compat32)
 
+    def payload_of(part) -> bytes:
+        """Decoded bytes; of a truncated base64 text those that are there."""
+        if part.get_content_maintype() == "message" and part.is_multipart():
+            line_end = "\r\n" if b"\r\n" in content else "\n"
+            return part.get_payload(0).as_bytes(policy=compat32.clone(linesep=line_end, max_line_length=0))
+        if str(part.get("Content-Transfer-Encoding", "")).strip().lower() == "base64":
+            code = re.sub(rb"[^A-Za-z0-9+/]", b"", part.get_payload().encode("ascii", "ignore"))
+            code = code[:-1] if len(code) % 4 == 1 else code
+            return base64.b64decode(code + b"=" * (-len(code) % 4))
+        return part.get_payload(decode=True) or b""
+
+    def parts_of(part):
+        """The parts that carry content; attached messages are not looked into."""
+        if part.get_content_maintype() != "multipart" or not part.is_multipart():
+            yield part
+            return
+        for inner in part.get_payload():
+            yield from parts_of(inner)
+
     def decode_part(part):
-        payload = part.get_payload(decode=True)
-        if payload is None:
-            return None
+        payload = payload_of(part)
         charset = part.get_content_charset() or "utf-8"
         try:
             return payload.decode(charset, errors="replace")
@@ -119,22 +139,17 @@ def _parse_one(content: bytes) -> dict:
     body = None
     names: list[str] = []
     parts = []
-    if msg.is_multipart():
-        for part in msg.walk():
-            if part.is_multipart():
-                continue
-            disp = (part.get("Content-Disposition") or "").split(";")[0].strip().lower()
-            fn = filename_of(part)
-            if disp == "attachment" or fn is not None:
-                data = part.get_payload(decode=True) or b""
-                parts.append({"position": len(parts), "filename": fn, "size": len(data),
-                              "sha256": hashlib.sha256(data).hexdigest()})
-                if fn is not None:
-                    names.append(fn)
-            elif body is None and part.get_content_type() == "text/plain":
-                body = decode_part(part)
-    else:
-        body = decode_part(msg)
+    for part in parts_of(msg):
+        disp = (part.get("Content-Disposition") or "").split(";")[0].strip().lower()
+        fn = filename_of(part)
+        if disp == "attachment" or fn is not None:
+            data = payload_of(part)
+            parts.append({"position": len(parts), "filename": fn, "size": len(data),
+                          "sha256": hashlib.sha256(data).hexdigest()})
+            if fn is not None:
+                names.append(fn)
+        elif body is None and (part is msg or part.get_content_type() == "text/plain"):
+            body = decode_part(part)
 
     return {"error": None, "message_id": text("message-id"), "date_header": text("date"),
             "from_header": text("from"), "reply_to_header": text("reply-to"), "to": text("to"),
@@ -204,7 +219,7 @@ def duplicate_messages(files: DataFrame) -> DataFrame:
     file contents never travel through the shuffle."""
     digests = files.select("path", F.sha2(F.col("content"), 256).alias("content_sha256"))
     groups = digests.groupBy("content_sha256").agg(F.min("path").alias("original_path"),
-                                                   F.count(F.lit(1)).alias("copies"))
+                                                   F.count(F.lit(1)).alias("copies")).checkpoint()
     return (digests.join(groups, "content_sha256")
             .select("path", "content_sha256", "original_path",
                     (F.col("path") != F.col("original_path")).alias("is_copy"), "copies"))

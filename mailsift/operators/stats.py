@@ -182,37 +182,13 @@ def approx_word_count_percentiles(emails: DataFrame, ps=(0.5, 0.9, 0.99),
         F.col("word_count").cast("int"))
 
 
-def _partition_heavy_hitters(capacity: int):
-    """Per-partition summary: the ``capacity`` most frequent words with their
-    counts, plus the largest count left out (the partition's error bound)."""
-    def run(batches):
-        import pandas as pd
-
-        counts = None
-        for pdf in batches:
-            vc = pdf["word"].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None:
-            return
-        counts = counts.sort_values(ascending=False, kind="stable")
-        kept = counts.iloc[:capacity]
-        bound = int(counts.iloc[capacity]) if len(counts) > capacity else 0
-        yield pd.DataFrame({"word": list(kept.index), "count": kept.astype("int64").values,
-                            "bound": [0] * len(kept)})
-        yield pd.DataFrame({"word": [None], "count": [0], "bound": [bound]})
-    return run
-
-
-def approx_top_subject_words(emails: DataFrame, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """Approximate top-k subject words from per-task frequency summaries.
-
-    Each task keeps only its ``capacity`` most frequent words; the summaries are
-    summed per word in one small shuffle. A word's estimate falls short of its
-    true count by at most the sum of the tasks' largest dropped counts, which is
-    below T / (capacity + 1) for T tokens.
+def approx_top_subject_words(emails: DataFrame, k: int = 10, capacity: int = 20_000) -> DataFrame:
+    """Approximate top-k subject words from frequency sketches merged over tasks.
+
+    A sketch follows ``capacity`` words at a time, whatever the vocabulary, and
+    misses a word's count by a few T / capacity at most, for T tokens.
     """
     words = subject_tokens(emails).select(F.explode("filtered_words").alias("word"))
-    summary = words.mapInPandas(_partition_heavy_hitters(capacity), "word string, count long, bound long")
-    est = (summary.where(F.col("word").isNotNull()).groupBy("word")
-           .agg(F.sum("count").alias("count")))
-    return ranked_top(est, [F.desc("count"), F.asc("word")], k).select("rank", "word", "count")
+    top = words.agg(F.expr(f"approx_top_k(word, {k}, {capacity})").alias("top")).select(F.explode("top").alias("t"))
+    found = top.select(F.col("t.item").alias("word"), "t.count")
+    return ranked_top(found, [F.desc("count"), F.asc("word")], k).select("rank", "word", "count")

@@ -1,7 +1,7 @@
 """The batch ingest job: raw JSON shards into the stored email collection.
 
-Steps: read shards under a declared schema, label every row with its outcome,
-append the accepted rows (body sanitized, ``system`` dropped) to the store,
+Steps: read shards under a declared schema, give every row an id, label it with
+its outcome, append the accepted rows (body sanitized, ``system`` dropped) to the store,
 write rejected rows with their reason and per-shard outcome counts.
 
 A rerun on the same shards appends nothing: every key it would append is
@@ -19,28 +19,34 @@ from mailsift.operators import ingest
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The stored collection (a Parquet folder, possibly with appended parts)."""
-    return spark.read.parquet(store_path)
+    """The stored collection: a Parquet folder whose appended parts may have more fields."""
+    return spark.read.option("mergeSchema", True).parquet(store_path)
 
 
-def run_ingest(raw: DataFrame, store_path: str, out_dir: str) -> DataFrame:
-    """Ingest ``raw`` (rows with email_id and source_file) into the store at
-    ``store_path``; returns (email_id, source_file, outcome).
+def run_ingest(raw: DataFrame, store_path: str, out_dir: str, order=("source_file",)) -> DataFrame:
+    """Ingest ``raw`` (rows with source_file) into the store at ``store_path``;
+    returns (email_id, source_file, outcome).
 
+    Rows without an ``email_id`` get one, ascending by ``order``, and are written
+    to ``out_dir`` with it; of equal new emails the one with the least id is kept.
     Outcomes are written to ``out_dir`` first and read back, so the append, the
     reject table and the audit all come from one evaluation against the store
     as it was before this run.
     """
     spark = raw.sparkSession
     store = read_store(spark, store_path)
+    if "email_id" not in raw.columns or not raw.where(F.col("email_id").isNull()).isEmpty():
+        incoming = os.path.join(out_dir, "incoming")
+        ingest.with_ids(raw, store, order).write.mode("overwrite").parquet(incoming)
+        raw = spark.read.parquet(incoming)
     outcomes_path = os.path.join(out_dir, "outcomes")
     ingest.ingest_outcomes(raw, store).write.mode("overwrite").parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
-    accepted = ingest.accepted_emails(outcomes).withColumn("stored_at", F.current_timestamp())
-    store_cols = store.columns
-    accepted.select(*[c for c in store_cols if c in accepted.columns]).write.mode("append").parquet(store_path)
-    (outcomes.where(~F.col("outcome").isin("accepted", "duplicate"))
-     .withColumnRenamed("outcome", "reason")
+    accepted = ingest.accepted_emails(raw, outcomes).withColumn("stored_at", F.current_timestamp())
+    accepted.write.mode("append").parquet(store_path)
+    rejected = (outcomes.where(~F.col("outcome").isin("accepted", "duplicate"))
+                .select("email_id", F.col("outcome").alias("reason")))
+    (raw.join(rejected, "email_id")
      .write.mode("overwrite").parquet(os.path.join(out_dir, "rejects")))
     ingest.ingest_audit(outcomes).write.mode("overwrite").parquet(os.path.join(out_dir, "audit"))
     return outcomes.select("email_id", "source_file", "outcome")

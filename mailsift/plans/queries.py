@@ -94,7 +94,7 @@ def clean_daily_traffic(spark, base):
 
 
 def store_after_ingest(spark, base):
-    return ingest.store_after_ingest(_store(spark, base), _outcomes(spark, base))
+    return ingest.store_after_ingest(_store(spark, base), _raw(spark, base), _outcomes(spark, base))
 
 
 def late_arrivals(spark, base):

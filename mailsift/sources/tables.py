@@ -43,6 +43,36 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 CORRUPT_COLUMN = "_corrupt_record"
 
 
+#: Further fields that exporters add to an email.
+EXTRA_FIELDS = T.StructType([
+    T.StructField("thread_id", T.StringType()),
+    T.StructField("priority", T.LongType()),
+    T.StructField("labels", T.ArrayType(T.StringType())),
+])
+
+
+def shard_rows(files: DataFrame, extra: T.StructType = EXTRA_FIELDS) -> DataFrame:
+    """The emails in JSON files listed as (path, content), one row each, with
+    source_file, 0-based ``position`` and the fields of ``extra``.
+
+    A file that is not one whole JSON array of objects gives one row that holds
+    its text in ``_corrupt_record``; an empty array gives none.
+    """
+    from pyspark.sql import functions as F
+
+    fields = [f for f in SHARD_SCHEMA.fields if f.name != "email_id"] + extra.fields
+    text = F.coalesce(F.col("content").cast("string"), F.lit(""))
+    kind = F.schema_of_variant(F.try_parse_json(text))
+    emails = F.from_json(text, T.ArrayType(T.StructType(fields)))
+    whole = F.coalesce(kind.startswith("ARRAY<OBJECT") | ((kind == "ARRAY<VOID>") & (F.size(emails) == 0)), F.lit(False))
+    read = files.select(F.col("path").alias("source_file"), text.alias("text"),
+                        emails.alias("emails"), whole.alias("whole"))
+    good = (read.where("whole").select("source_file", F.posexplode("emails").alias("position", "e"))
+            .select("source_file", "position", "e.*", F.lit(None).cast("string").alias(CORRUPT_COLUMN)))
+    bad = read.where("not whole").select("source_file", F.col("text").alias(CORRUPT_COLUMN))
+    return good.unionByName(bad, allowMissingColumns=True)
+
+
 def read_json_shards(spark: SparkSession, paths, multiline: bool = True) -> DataFrame:
     """Read JSON email shards (top-level arrays, or JSON Lines with ``multiline=False``)
     under a declared schema and record each row's shard file name.
@@ -72,7 +102,8 @@ def read_text_lines(spark: SparkSession, paths) -> DataFrame:
 def read_binary_files(spark: SparkSession, path: str, glob: str = "*.eml") -> DataFrame:
     """List message files as (path, modification_time, length, content)."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "true").load(path))
+            .option("recursiveFileLookup", "true").load(path)
+            .withColumnRenamed("modificationTime", "modification_time"))
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:

@@ -7,13 +7,14 @@ import json
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from mailsift.operators import edges, ingest, stats
 from mailsift.plans import queries as q
-from mailsift.plans.ingest_job import run_ingest
+from mailsift.plans.ingest_job import read_store, run_ingest
 from mailsift.plans.reports import email_report, read_csv, write_csv
-from mailsift.sources.tables import read_json_shards, read_table, table_path
+from mailsift.sources.tables import read_json_shards, read_table, shard_rows, table_path
 from mailsift.streaming import jobs
 
 
@@ -73,7 +74,8 @@ def test_stream_survives_restart(spark, sf0001, scratch):
     jobs.ingest_email_stream(spark, landing, store, out, ckpt).awaitTermination()
     got = {r["email_id"]: tuple(r) for r in jobs.stream_appended_rows(spark, out).collect()}
     outcomes = ingest.ingest_outcomes(read_table(spark, sf0001, "raw_emails"), read_table(spark, sf0001, "email_store"))
-    want = {r["email_id"]: tuple(r) for r in ingest.accepted_emails(outcomes).collect()}
+    raw = read_table(spark, sf0001, "raw_emails")
+    want = {r["email_id"]: tuple(r) for r in ingest.accepted_emails(raw, outcomes).collect()}
     assert part < len(want)
     assert got == want
     daily = {r["day"]: r["count"] for r in jobs.latest_daily_counts(spark, out).collect()}
@@ -242,3 +244,75 @@ def test_truncated_shard_is_reported(spark, scratch):
     store = spark.createDataFrame([], "`from` string, `to` string, `date` string")
     got = {(r["source_file"], r["outcome"]) for r in ingest.ingest_email_shards(raw, store).collect()}
     assert got == {("good.json", "accepted"), ("bad.json", "corrupt_file")}
+
+
+# Emails made up for the tests below.
+def _email(sender, date="2024-01-02", **more):
+    return {"from": f"<{sender}@x.example>", "to": "<b@y.example>", "date": date, "subject": None, "body": "Hello", **more}
+
+
+STORE_SCHEMA = ("email_id bigint, `from` string, `to` string, `date` string, subject string, body string, "
+                "attachments array<string>, stored_at timestamp")
+
+
+def test_files_without_ids_are_stored_once_with_all_fields(spark, scratch):
+    store = os.path.join(scratch, "store")
+    spark.createDataFrame([(70, "<old@x.example>", "<b@y.example>", "2024-01-02", None, "Hi", None, None)],
+                          STORE_SCHEMA).write.parquet(store)
+    files = [
+        ("a.json", [_email("new", thread_id="t1", priority=3, labels=["x", "x"], system="mta"), _email("old"), _email("new")]),
+        ("b.json", [_email("new"), _email("other", attachments=["a.txt", {"name": "b"}]), {"to": "<b@y.example>"}]),
+        ("empty.json", []),
+    ]
+    rows = [(p, bytearray(json.dumps(c), "utf-8")) for p, c in files]
+    rows += [("cut.json", bytearray(rows[0][1][:-9])), ("object.json", bytearray(b"{}")), ("mixed.json", bytearray(b'[{"from": "x"}, 1]')),
+             ("nothing.json", None)]
+    raw = shard_rows(spark.createDataFrame(rows, "path string, content binary"))
+    order = ("source_file", "position")
+    outcomes = run_ingest(raw, store, os.path.join(scratch, "run1"), order)
+    places = spark.read.parquet(os.path.join(scratch, "run1", "incoming")).select("email_id", "position")
+    got = {(r["source_file"], r["position"]): r["outcome"] for r in outcomes.join(places, "email_id").collect()}
+    assert got == {("a.json", 0): "accepted", ("a.json", 1): "duplicate", ("a.json", 2): "duplicate",
+                   ("b.json", 0): "duplicate", ("b.json", 1): "accepted", ("b.json", 2): "missing_from",
+                   **{(f"{name}.json", None): "corrupt_file" for name in ("cut", "object", "mixed", "nothing")}}
+    stored = {r["from"]: r for r in read_store(spark, store).collect()}
+    assert len({r["email_id"] for r in stored.values()}) == 3 and "system" not in read_store(spark, store).columns
+    new = stored["<new@x.example>"]
+    assert (new["thread_id"], new["priority"], new["labels"]) == ("t1", 3, ["x", "x"]) and new["email_id"] > 70
+    assert stored["<other@x.example>"]["attachments"] == ["a.txt", '{"name":"b"}']
+    again = run_ingest(raw, store, os.path.join(scratch, "run2"), order)
+    assert again.where("outcome = 'accepted'").isEmpty() and read_store(spark, store).count() == 3
+
+
+def test_stream_gives_ids_to_shards_without_them(spark, scratch):
+    store, landing = os.path.join(scratch, "store"), os.path.join(scratch, "landing")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    spark.createDataFrame([], STORE_SCHEMA).write.parquet(store)
+    os.makedirs(landing)
+    for name, senders in (("1.json", ["a", "b"]), ("2.json", ["b", "c"])):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+            json.dump([_email(s) for s in senders], f)
+    jobs.ingest_email_stream(spark, landing, store, out, ckpt).awaitTermination()
+    rows = jobs.stream_appended_rows(spark, out).collect()
+    assert sorted(r["from"] for r in rows) == ["<a@x.example>", "<b@x.example>", "<c@x.example>"]
+    assert len({r["email_id"] for r in rows}) == 3
+
+
+def test_an_email_without_id_is_an_error(spark):
+    raw = spark.createDataFrame([(None, "f", "<a@x.example>", "<b@y.example>", "2024-01-02", "Hi")],
+                                "email_id bigint, source_file string, `from` string, `to` string, `date` string, body string")
+    with pytest.raises(Exception, match="no email_id"):
+        ingest.ingest_outcomes(raw, raw.limit(0)).collect()
+
+
+def test_ioc_batches_count_once(spark, scratch):
+    from mailsift.plans.detection import IocTable
+
+    schema = ("type string, value string, first_seen timestamp, last_seen timestamp, sources array<string>, "
+              "severity string, tags array<string>, messages bigint")
+    iocs = spark.createDataFrame([("domain", "bad.example", None, None, ["s"], "high", ["t"], 5)], schema)
+    path = os.path.join(scratch, "iocs")
+    IocTable(spark, path).create(iocs, "first")
+    assert IocTable(spark, path).merge(iocs, "second") and not IocTable(spark, path).merge(iocs, "second")
+    assert not IocTable(spark, path).merge(iocs, "first")
+    assert [r["messages"] for r in IocTable(spark, path).read().collect()] == [10]

@@ -144,3 +144,54 @@ def test_phishing_model_quality(spark, sf001):
     r = q.phishing_model_eval(spark, sf001).collect()[0]
     assert r["auc"] >= 0.8
     assert r["held_out"] > 0 and r["train_rows"] > 0
+
+
+# Messages made up for the tests below.
+HEAD = b"From: a@x.example\r\nSubject: s\r\n"
+
+
+def _parsed(spark, *contents):
+    files = spark.createDataFrame([(str(k), bytearray(c)) for k, c in enumerate(contents)], "path string, content binary")
+    return {int(r["path"]): r for r in messages.ingest_message_files(files).collect()}
+
+
+def test_an_attached_email_is_one_attachment(spark):
+    inner = b"From: b@y.example\r\nSubject: inner\r\n\r\nInner text\r\n"
+    content = (HEAD + b"Content-Type: multipart/mixed; boundary=B\r\n\r\n--B\r\nContent-Type: message/rfc822\r\n"
+               b"Content-Disposition: attachment; filename=old.eml\r\n\r\n" + inner + b"\r\n--B\r\n"
+               b"Content-Type: text/plain\r\n\r\nOuter text\r\n--B--\r\n")
+    row = _parsed(spark, content)[0]
+    assert row["body"].strip() == "Outer text" and row["attachments"] == ["old.eml"]
+    assert [p["sha256"] for p in row["parts"]] == [hashlib.sha256(inner).hexdigest()]
+
+
+def test_a_message_can_be_one_attachment_cut_at_any_length(spark):
+    data = b"attachment bytes"
+    code = base64.b64encode(data).rstrip(b"=")
+    head = HEAD + b"Content-Disposition: attachment; filename=a.bin\r\nContent-Transfer-Encoding: base64\r\n\r\n"
+    rows = _parsed(spark, *[head + code[:n] for n in range(len(code) + 1)])
+    for n, row in rows.items():
+        part = data[:n * 6 // 8]
+        assert row["body"] is None
+        assert [(p["size"], p["sha256"]) for p in row["parts"]] == [(len(part), hashlib.sha256(part).hexdigest())]
+
+
+def test_a_message_that_starts_with_a_space_is_malformed(spark):
+    rows = _parsed(spark, b" folded: x\r\n" + HEAD + b"\r\nText", HEAD + b" folded\r\n\r\nText")
+    assert [rows[k]["error"] for k in (0, 1)] == ["malformed", None]
+
+
+def test_rules_beyond_one_projection_all_count(spark, monkeypatch):
+    monkeypatch.setattr(detect, "RULES_PER_SCAN", 2)
+    features = spark.createDataFrame([("m", 3)], "path string, n int")
+    rules = spark.createDataFrame([(f"r{k}", f"n > {k}", 0.1, ["t"], True) for k in range(5)],
+                                  "rule_id string, condition string, score double, tags array<string>, enabled boolean")
+    assert sorted(r["rule_id"] for r in detect.rule_hits(features, rules).collect()) == ["r0", "r1", "r2"]
+
+
+def test_url_flags_by_domain_and_pattern(spark):
+    urls = spark.createDataFrame([("http://a.EVIL/x",), ("http://b.example/login",), (None,)], "url string")
+    watchlist = spark.createDataFrame([(1, "tld", " Evil "), (2, "pattern", "log.n"), (3, "pattern", "(broken"), (4, "tld", None)],
+                                      "entry_id bigint, kind string, value string")
+    got = {r["url"]: (r["suspicious_tld"], r["matched_patterns"]) for r in detect.url_flags(urls, watchlist).collect()}
+    assert got == {"http://a.EVIL/x": (True, []), "http://b.example/login": (False, [2]), None: (False, [])}
