@@ -57,8 +57,8 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
     small = F.broadcast if windows.count() <= BROADCAST_ROWS else (lambda df: df)
 
     texts = with_text_key(docs, text_col).select(*TEXT_KEY, text_or_empty(text_col).alias("text"))
-    tokens = texts.select(*TEXT_KEY, words_of(F.col("text")).alias("words"))
-    counted = tokens.withColumn("n_words", F.size("words").cast("long"))
+    counted = (texts.select(*TEXT_KEY, words_of(F.col("text")).alias("words"))
+               .withColumn("n_words", F.size("words").cast("long")))
     blocks = sorted({_block(size) for size in sizes})
     starts = F.concat(*[F.coalesce(F.transform(_windows(F.col("words"), F.lit(b), b), lambda w: F.xxhash64(w["words"])),
                                    F.array().cast("array<bigint>")) for b in blocks]) if blocks else F.array().cast("array<bigint>")
@@ -73,7 +73,8 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
                     .join(small(in_items), "block", "left")
                     .groupBy(*TEXT_KEY).agg(F.max("n_words").alias("n_words"), F.max("known").alias("known")), "scanned-texts")
 
-    suspects = tokens.join(scanned.where("known = 1").select(*TEXT_KEY), TEXT_KEY, "left_semi").dropDuplicates(TEXT_KEY)
+    suspects = (texts.join(scanned.where("known = 1").select(*TEXT_KEY), TEXT_KEY, "left_semi")
+                .select(*TEXT_KEY, words_of(F.col("text")).alias("words")).dropDuplicates(TEXT_KEY))
     hits = None
     for size in sizes:
         found = (suspects.select(*TEXT_KEY, F.explode(_windows(F.col("words"), F.lit(size))).alias("w"))
