@@ -17,6 +17,7 @@ import os
 import unicodedata
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N
 #: From this many parts on, scanning the array costs more than keeping a heap.
 SHORT_WORD = 200
 #: Words whose pieces a task remembers, at most.
-CACHE_WORDS = 200_000
+CACHE_WORDS = 50_000
 
 
 def byte_letters() -> list[str]:
@@ -141,21 +142,27 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_texts(docs: DataFrame, vocabulary_file: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` (array<int>) and ``decoded``, the text that the ids give back.
+def encode_texts(docs: DataFrame, vocabulary_file: str, text_col: str = "text", decode: bool = True) -> DataFrame:
+    """``docs`` with ``token_ids`` (array<int>) and, with ``decode``, the text that the
+    ids give back as ``decoded``.
 
     NULL counts as an empty text, which has no ids and decodes to an empty text.
     Columns of these names are replaced.
     """
 
-    @F.pandas_udf("token_ids array<int>, decoded string")
+    columns = ["token_ids", "decoded"] if decode else ["token_ids"]
+
+    @F.pandas_udf("token_ids array<int>" + ", decoded string" * decode)
     def run(texts: pd.Series) -> pd.DataFrame:
-        bpe = encoder(vocabulary_file)
-        ids = [bpe.encode(t) for t in texts]
-        return pd.DataFrame({"token_ids": ids, "decoded": [bpe.decode(i) for i in ids]})
+        bpe, rows = encoder(vocabulary_file), []
+        for text in texts:
+            ids = bpe.encode(text)
+            packed = np.array(ids, np.int32)  # a batch may hold millions of ids
+            rows.append((packed, bpe.decode(ids)) if decode else (packed,))
+        return pd.DataFrame(rows, columns=columns)
 
     out = docs.withColumn("__bpe", run(text_or_empty(text_col)))
-    return out.withColumns({c: F.col("__bpe")[c] for c in ("token_ids", "decoded")}).drop("__bpe")
+    return out.withColumns({c: F.col("__bpe")[c] for c in columns}).drop("__bpe")
 
 
 def encoding_digests(docs: DataFrame, vocabulary_file: str, text_col: str = "text") -> DataFrame:
