@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
-import math
 import os
 import unicodedata
 from functools import lru_cache
@@ -28,8 +27,9 @@ from mailsift.llm.common import text_or_empty
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 #: From this many parts on, scanning the array costs more than keeping a heap.
 SHORT_WORD = 200
-#: Words whose pieces a task remembers, at most.
-CACHE_WORDS = 50_000
+NO_TOKEN = -1
+#: Short words whose pieces a task remembers, at most: those used last.
+CACHE_WORDS = 200_000
 
 
 def byte_letters() -> list[str]:
@@ -49,53 +49,54 @@ class BytePairEncoder:
     def __init__(self, vocabulary_file: str):
         with open(vocabulary_file, encoding="utf-8") as f:
             rules = json.load(f)
-        self.ids: dict[str, int] = rules["model"]["vocab"]
-        self.word_end: str = rules["model"]["end_of_word_suffix"]
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in rules["model"]["merges"])
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+        ids: dict[str, int] = rules["model"]["vocab"]
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in rules["model"]["merges"]]
+        self.ranks = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [ids[a + b] for a, b in pairs]
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
-        self.tokens = {i: t for t, i in (self.ids | self.special).items()}
-        self.letters = byte_letters()
+        self.tokens = {i: t for t, i in (ids | self.special).items()}
+        # The id of each byte inside a word and at its end; bytes without one give no token.
+        letters, word_end = byte_letters(), rules["model"]["end_of_word_suffix"]
+        self.inner = [ids.get(c, NO_TOKEN) for c in letters]
+        self.final = [ids.get(c + word_end, NO_TOKEN) for c in letters]
         self.words = regex.compile(WORD_PATTERN)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.cache: dict[str, tuple[int, ...]] = {}
-
-    def merge(self, word: str) -> list[str]:
-        """The parts of one word, given in byte letters with the word-end mark."""
-        n = len(word) - len(self.word_end)
-        cuts = [*range(n), len(word)]
-        if n > SHORT_WORD:
-            return self._merge_long([word[a:b] for a, b in zip(cuts, cuts[1:])])
-        rank = lambda k: self.ranks.get((word[cuts[k]:cuts[k + 1]], word[cuts[k + 1]:cuts[k + 2]]), math.inf)
-        ranks = [rank(k) for k in range(n - 1)]
-        while ranks and (least := min(ranks)) < math.inf:
+        self.encode_short = lru_cache(CACHE_WORDS)(self.encode_word)
+
+    def merge(self, parts: list[int]) -> list[int]:
+        """Merge the parts of a short word in place. ``ranks`` has one entry for each
+        boundary between them."""
+        rank, none = self.ranks.get, len(self.merged)
+        ranks = [rank(a << 32 | b, none) for a, b in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < none:
             k = ranks.index(least)
-            del cuts[k + 1], ranks[k]
+            parts[k] = part = self.merged[least]
+            del parts[k + 1], ranks[k]
             if k:
-                ranks[k - 1] = rank(k - 1)
+                ranks[k - 1] = rank(parts[k - 1] << 32 | part, none)
             if k < len(ranks):
-                ranks[k] = rank(k)
-        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
+                ranks[k] = rank(part << 32 | parts[k + 1], none)
+        return parts
 
-    def _merge_long(self, parts: list[str | None]) -> list[str]:
+    def merge_long(self, parts: list[int | None]) -> list[int]:
         """The same merges for a word of thousands of parts, by a heap of pairs."""
         left, right = [*range(-1, len(parts) - 1)], [*range(1, len(parts) + 1)]
-        heap: list[tuple[int, int, str, str]] = []
+        heap: list[tuple[int, int, int, int]] = []
 
         def offer(k: int) -> None:
             if k >= 0 and right[k] < len(parts):
-                pair = parts[k], parts[right[k]]
-                if pair in self.ranks:
-                    heapq.heappush(heap, (self.ranks[pair], k, *pair))
+                a, b = parts[k], parts[right[k]]
+                if (rank := self.ranks.get(a << 32 | b)) is not None:
+                    heapq.heappush(heap, (rank, k, a, b))
 
         for k in range(len(parts)):
             offer(k)
         while heap:
-            _, k, a, b = heapq.heappop(heap)
+            rank, k, a, b = heapq.heappop(heap)
             nxt = right[k]
             if parts[k] != a or nxt >= len(parts) or parts[nxt] != b:
                 continue
-            parts[k], parts[nxt], right[k] = a + b, None, right[nxt]
+            parts[k], parts[nxt], right[k] = self.merged[rank], None, right[nxt]
             if right[k] < len(parts):
                 left[right[k]] = k
             offer(left[k])
@@ -103,15 +104,11 @@ class BytePairEncoder:
         return [p for p in parts if p is not None]
 
     def encode_word(self, word: str) -> tuple[int, ...]:
-        found = self.cache.get(word)
-        if found is None:
-            if len(self.cache) >= CACHE_WORDS:
-                self.cache.clear()
-            letters = "".join(self.letters[b] for b in word.encode("utf-8"))
-            found = tuple(self.ids[p] for p in self.merge(letters + self.word_end) if p in self.ids)
-            if len(word) <= SHORT_WORD:
-                self.cache[word] = found
-        return found
+        data = word.encode("utf-8")
+        parts = [self.inner[b] for b in data]
+        parts[-1] = self.final[data[-1]]
+        found = self.merge(parts) if len(parts) <= SHORT_WORD else self.merge_long(parts)
+        return tuple([i for i in found if i != NO_TOKEN] if NO_TOKEN in found else found)
 
     def encode(self, text: str) -> list[int]:
         """The ids of ``text``. The vocabulary's special tokens are recognised in it."""
@@ -123,7 +120,7 @@ class BytePairEncoder:
             # Each letter is lower-cased alone, so a closing sigma stays a plain one.
             piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
             for word in self.words.findall(piece):
-                ids.extend(self.encode_word(word))
+                ids.extend(self.encode_short(word) if len(word) <= SHORT_WORD else self.encode_word(word))
         return ids
 
     def decode(self, ids: list[int]) -> str:
