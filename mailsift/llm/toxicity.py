@@ -18,10 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.common import WordHashes, text_or_empty
+from mailsift.llm.common import WordHashes, saved, text_or_empty
 
 FEATURE_BITS = 22
-#: Rows that a model is fitted on, at most, for each of the two kinds.
+#: Texts of each of the two kinds that a model is fitted on, about, if there are more.
 TRAINING_ROWS = 15_000
 #: A word counts if it is in this many toxic texts and is this much more common in them; training steps.
 MIN_TEXTS, MIN_LIFT, STEPS = 3, 2.5, 400
@@ -55,28 +55,12 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _training_features(rows: DataFrame, text_col: str, max_rows: int, seed: int) -> list[np.ndarray]:
-    """Features of at most ``max_rows`` texts, those with the least hash values."""
-    text = text_or_empty(text_col)
-    chosen = rows.select(text.alias("text")).orderBy(F.xxhash64(F.lit(seed), text)).limit(max_rows)
-
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"features": [word_features(t) for t in batch["text"]]})
-
-    collected = chosen.mapInPandas(features, "features array<int>").toPandas()["features"]
-    return [np.asarray(f, np.int32) for f in collected]
-
-
-def fit_toxicity(toxic: DataFrame, unlabelled: DataFrame, prior: float, text_col: str = "text",
-                 max_rows: int = TRAINING_ROWS, seed: int = 7) -> ToxicityModel:
-    """Train on confirmed ``toxic`` texts and on ``unlabelled`` ones, of which the
-    share ``prior`` is toxic. At most ``max_rows`` texts of either are used.
+def fit_toxicity(positive: list[np.ndarray], other: list[np.ndarray], prior: float) -> ToxicityModel:
+    """Train on the ``word_features`` of confirmed toxic texts (``positive``) and of
+    unlabelled ones (``other``), of which the share ``prior`` is toxic.
 
     Without toxic texts there is nothing to learn, and every text scores zero.
     """
-    positive = _training_features(toxic, text_col, max_rows, seed)
-    other = _training_features(unlabelled, text_col, max_rows, seed)
     if not positive or not other:
         return ToxicityModel(np.empty(0, np.int32), np.empty(0), -30.0)
     size = 1 << FEATURE_BITS
@@ -135,15 +119,39 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     return docs.withColumn("score", score(text_or_empty(text_col)))
 
 
-def fit_from_labels(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> ToxicityModel:
+def fit_from_labels(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, text_col: str = "text",
+                    seed: int = 7) -> ToxicityModel:
     """Train on the documents that ``labels`` (doc_id, toxic) marks.
 
     Those with label 1 are the confirmed ones. All marked documents, with their
     labels hidden, are the unlabelled texts; the share of label 1 among them is
-    the prior. Rows with a NULL id or label are left out.
+    the prior. Of either kind, a random sample of about ``max_rows`` is used.
+
+    Rows with a NULL id or label are left out. A document with several labels
+    counts as toxic if one of them is 1, and of rows that share an id one is used.
+    The sample is drawn from ids alone, so only its texts' features are moved.
     """
-    marks = labels.select("doc_id", "toxic").dropna()
-    marked = docs.select("doc_id", "text").join(marks, "doc_id")
-    count = marks.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
-    prior = min(0.9, max(1e-3, (count["toxic"] or 0) / max(1, count["n"])))
-    return fit_toxicity(marked.where("toxic = 1"), marked, prior, max_rows=max_rows)
+    marks = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+    marked = saved(marks.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), "labelled-ids")
+    n, n_toxic = marked.agg(F.count(F.lit(1)), F.count_if("toxic")).first()
+
+    def drawn(salt: int, rows: int):
+        place = F.pmod(F.xxhash64(F.lit(salt), "doc_id"), F.lit(1 << 30)) / (1 << 30)
+        return place < max_rows / max(1, rows)
+
+    sample = (marked.select("doc_id", (F.col("toxic") & drawn(seed, n_toxic)).alias("confirmed"), drawn(seed + 1, n).alias("other"))
+              .where("confirmed or other"))
+
+    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(features=[word_features(t).tobytes() for t in batch.pop("text")])
+
+    texts = docs.select("doc_id", text_or_empty(text_col).alias("text")).join(F.broadcast(sample), "doc_id")
+    kind = dict(docs.dtypes)["doc_id"]
+    found = (texts.select("doc_id", "confirmed", "other", "text")
+             .mapInPandas(features, f"doc_id {kind}, confirmed boolean, other boolean, features binary")
+             .groupBy("doc_id", "confirmed", "other").agg(F.max("features").alias("features"))
+             .orderBy("doc_id").toPandas())
+    arrays = found["features"].map(lambda f: np.frombuffer(f, np.int32))
+    prior = min(0.9, max(1e-3, n_toxic / max(1, n)))
+    return fit_toxicity(list(arrays[found["confirmed"].astype(bool)]), list(arrays[found["other"].astype(bool)]), prior)
