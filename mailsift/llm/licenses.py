@@ -57,11 +57,11 @@ def match_notices(files: DataFrame, templates: DataFrame, min_cosine: float = MI
     tf = saved(templates.select(F.xxhash64("license", "text").alias("template"), "license", F.explode(_terms(F.col("text"))).alias("term"))
                .groupBy("template", "license", "term").agg(F.count(F.lit(1)).alias("tf")), "license-terms")
     vocabulary = [r["term"] for r in tf.select("term").distinct().collect()]  # as long as the templates are
-    known = F.array(*map(F.lit, vocabulary)) if vocabulary else F.array().cast("array<string>")
-    stats = (files.select(F.explode_outer(F.array_intersect(_terms(F.col("text")), known)).alias("term"))
-             .groupBy("term").agg(F.count(F.lit(1)).alias("df")).collect())
+    # All words are counted, not just those of templates: ordinary words around a notice must weigh little.
+    words = saved(files.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+                  .groupBy("term").agg(F.count(F.lit(1)).alias("df")), "word-files")
     total = files.count()
-    idf = {r["term"]: math.log((1 + total) / (1 + r["df"])) + 1 for r in stats if r["term"] is not None}
+    idf = {r["term"]: math.log((1 + total) / (1 + r["df"])) + 1 for r in words.where(F.col("term").isin(vocabulary)).collect()}
     rare = math.log(1 + total) + 1
 
     vectors: dict[int, dict[str, float]] = {}
@@ -80,14 +80,14 @@ def match_notices(files: DataFrame, templates: DataFrame, min_cosine: float = MI
                 telling.add(term)
     spark = files.sparkSession
     weights = F.broadcast(spark.createDataFrame(rows, "template long, license string, term string, weight double"))
-    idfs = F.broadcast(spark.createDataFrame([(t, idf.get(t, rare)) for t in vocabulary], "term string, idf double"))
 
     candidates = (_units(files).withColumn("terms", _terms(F.col("unit")))
                   .where(F.arrays_overlap("terms", F.array(*map(F.lit, sorted(telling))))) if telling
                   else _units(files).withColumn("terms", F.array().cast("array<string>")).limit(0))
     counted = (candidates.select("path", F.xxhash64("unit").alias("unit"), F.explode("terms").alias("term"))
                .groupBy("path", "unit", "term").agg(F.count(F.lit(1)).alias("tf")))
-    weighed = saved(counted.join(idfs, "term", "left").withColumn("w", F.col("tf") * F.coalesce("idf", F.lit(rare))), "notice-terms")
+    weight = F.log(F.lit(1.0 + total) / (1 + F.col("df"))) + 1
+    weighed = saved(counted.join(words, "term").select("path", "unit", "term", (F.col("tf") * weight).alias("w")), "notice-terms")
     norms = weighed.groupBy("path", "unit").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     dots = (weighed.join(weights, "term").groupBy("path", "unit", "template", "license")
             .agg(F.sum(F.col("w") * F.col("weight")).alias("dot")))

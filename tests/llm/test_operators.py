@@ -243,6 +243,16 @@ def test_licenses_come_from_notices_and_folders(spark):
                    "a/y.py": ("MIT", "a/LICENSE"), "z.py": (None, None), "a/b/own.py": ("Apache-2.0", "a/b/own.py")}
 
 
+@pytest.mark.parametrize("copies", [1, 3000])
+def test_common_words_around_a_notice_do_not_hide_it(spark, copies):
+    files = [("a.txt", "The text is released under the MIT License"), ("b.txt", "All files here are licensed under the Apache License, Version 2.0."),
+             *[(f"{k}.txt", "all of the files here are text and this is what the text is") for k in range(6)]]
+    corpus = (spark.range(copies).crossJoin(spark.createDataFrame(files, "name string, text string"))
+              .selectExpr("concat(id, '/', name) AS path", "text"))
+    found = licenses.scan_licenses(corpus).groupBy("license").count().collect()
+    assert {r["license"]: r["count"] for r in found} == {"MIT": copies, "Apache-2.0": copies, None: 6 * copies}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
