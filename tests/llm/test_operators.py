@@ -253,6 +253,37 @@ def test_common_words_around_a_notice_do_not_hide_it(spark, copies):
     assert {r["license"]: r["count"] for r in found} == {"MIT": copies, "Apache-2.0": copies, None: 6 * copies}
 
 
+def test_standard_license_files_and_wrapped_headers(spark):
+    bsd = ["Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:",
+           "* Redistributions of source code must retain the above copyright notice, this\n  list of conditions and the following disclaimer.",
+           "* Redistributions in binary form must reproduce the above copyright notice,\n  this list of conditions and the following disclaimer in the documentation\n"
+           "  and/or other materials provided with the distribution.",
+           "* Neither the name of Example Labs nor the names of its contributors may be used to\n  endorse or promote products derived from\n"
+           "  this software without specific prior written permission.",
+           "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"\nAND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE\n"
+           "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE\nDISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE\n"
+           "FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL\nDAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR\n"
+           "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER\nCAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,\n"
+           "OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE\nOF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."]
+    owner = "Copyright (c) 2020, Example Labs\nAll rights reserved.\n\n"  # made up for the test
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\n"
+           "in the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+           "copies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:\n\n"
+           "The above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software.\n")
+    gnu = ("                    GNU GENERAL PUBLIC LICENSE\n                       Version {}\n\n Everyone is permitted to copy and distribute verbatim copies\n"
+           " of this license document, but changing it is not allowed.\n")
+    header = ("#!/bin/sh\n#\n# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+              "# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\n#\necho done\n")
+    files = {"BSD-3-Clause": ("b3/LICENSE", owner + "\n\n".join(bsd)), "BSD-2-Clause": ("b2/LICENSE", owner + "\n\n".join(bsd[:3] + bsd[4:])),
+             "MIT": ("m/LICENSE", "MIT License\n\n" + owner + mit), "GPL-2.0": ("g2/COPYING", gnu.format("2, June 1991")),
+             "GPL-3.0": ("g3/COPYING", gnu.format("3, 29 June 2007"))}
+    rows = [*files.values(), *[(path.split("/")[0] + "/src/x.py", "x = 1") for path, _ in files.values()], ("run.sh", header),
+            ("b.py", "# " + (owner + "\n\n".join(bsd)).replace("\n", "\n# ") + "\n\nx = 1"), *[(f"t/{k}.txt", "the use of the software and this text") for k in range(200)]]
+    found = {r["path"]: r["license"] for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    expected = {p: name for name, (path, _) in files.items() for p in (path, path.split("/")[0] + "/src/x.py")}
+    assert {p: name for p, name in found.items() if name} == expected | {"run.sh": "GPL-2.0", "b.py": "BSD-3-Clause"}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
