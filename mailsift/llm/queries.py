@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import bpe, decontaminate, hosts, jaccard_join, quality, suffix_dedup, token_counts, toxicity, warc
+from mailsift.llm import (bpe, decontaminate, hosts, importance, jaccard_join, quality, secret_scan, suffix_dedup, token_counts,
+                          toxicity, warc)
 from mailsift.plans.workspace import scratch_dir
 from mailsift.sources.tables import read_table, spread
 
@@ -78,3 +79,14 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     archives = scratch_dir(spark, "warc")
     index = warc.write_archives(spread(read_table(spark, folder, "pages"), "page_id"), archives)
     return warc.read_records(index, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys or random strings."""
+    return secret_scan.summarize_secrets(documents(spark, folder).select("doc_id", "text")).drop("text")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents whose words come closest to those of the benchmark, by rank."""
+    drawn = importance.resample(documents(spark, folder).select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
