@@ -61,7 +61,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes that occur elsewhere."""
-    return suffix_dedup.remove_repeats(documents(spark, folder).select("doc_id", "text"), digest=True).drop("text")
+    cut = suffix_dedup.remove_repeats(documents(spark, folder).select("doc_id", "text"), digest=True)
+    return cut.drop("text").withColumn("has_repeats", F.col("n_removed") > 0)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
