@@ -14,6 +14,7 @@ import heapq
 import json
 import os
 import unicodedata
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.common import text_or_empty
+from mailsift.llm.common import text_or_empty, text_parts
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 #: From this many parts on, scanning the array costs more than keeping a heap.
@@ -61,7 +62,6 @@ class BytePairEncoder:
         self.final = [ids.get(c + word_end, NO_TOKEN) for c in letters]
         self.words = regex.compile(WORD_PATTERN)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.encode_short = lru_cache(CACHE_WORDS)(self.encode_word)
 
     def merge(self, parts: list[int]) -> list[int]:
         """Merge the parts of a short word in place. ``ranks`` has one entry for each
@@ -110,8 +110,13 @@ class BytePairEncoder:
         found = self.merge(parts) if len(parts) <= SHORT_WORD else self.merge_long(parts)
         return tuple([i for i in found if i != NO_TOKEN] if NO_TOKEN in found else found)
 
-    def encode(self, text: str) -> list[int]:
+    def remember(self) -> Callable[[str], tuple[int, ...]]:
+        """``encode_word`` that remembers the words used last, for as long as the caller keeps it."""
+        return lru_cache(CACHE_WORDS)(self.encode_word)
+
+    def encode(self, text: str, encode_short: Callable[[str], tuple[int, ...]] | None = None) -> list[int]:
         """The ids of ``text``. The vocabulary's special tokens are recognised in it."""
+        encode_short = encode_short or self.encode_word
         ids: list[int] = []
         for piece in self.specials.split(text) if self.specials else [text]:
             if piece in self.special:
@@ -120,7 +125,7 @@ class BytePairEncoder:
             # Each letter is lower-cased alone, so a closing sigma stays a plain one.
             piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
             for word in self.words.findall(piece):
-                ids.extend(self.encode_short(word) if len(word) <= SHORT_WORD else self.encode_word(word))
+                ids.extend(encode_short(word) if len(word) <= SHORT_WORD else self.encode_word(word))
         return ids
 
     def decode(self, ids: list[int]) -> str:
@@ -150,13 +155,17 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, text_col: str = "text",
     columns = ["token_ids", "decoded"] if decode else ["token_ids"]
 
     @F.pandas_udf("token_ids array<int>" + ", decoded string" * decode)
-    def run(texts: pd.Series) -> pd.DataFrame:
-        bpe, rows = encoder(vocabulary_file), []
-        for text in texts:
-            ids = bpe.encode(text)
-            packed = np.array(ids, np.int32)  # a batch may hold millions of ids
-            rows.append((packed, bpe.decode(ids)) if decode else (packed,))
-        return pd.DataFrame(rows, columns=columns)
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = encoder(vocabulary_file)
+        encode_short = bpe.remember()
+        for texts in batches:
+            for part in text_parts(texts):
+                rows = []
+                for text in part:
+                    ids = bpe.encode(text, encode_short)
+                    packed = np.array(ids, np.int32)
+                    rows.append((packed, bpe.decode(ids)) if decode else (packed,))
+                yield pd.DataFrame(rows, columns=columns)
 
     out = docs.withColumn("__bpe", run(text_or_empty(text_col)))
     return out.withColumns({c: F.col("__bpe")[c] for c in columns}).drop("__bpe")
@@ -171,14 +180,16 @@ def encoding_digests(docs: DataFrame, vocabulary_file: str, text_col: str = "tex
     """
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def run(texts: pd.Series) -> pd.DataFrame:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = encoder(vocabulary_file)
-        rows = []
-        for text in texts:
-            ids = bpe.encode(text)
-            rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
-                         hashlib.sha256(bpe.decode(ids).encode()).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        encode_short = bpe.remember()
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = bpe.encode(text, encode_short)
+                rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                             hashlib.sha256(bpe.decode(ids).encode()).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     out = docs.withColumn("__bpe", run(text_or_empty(text_col)))
     return out.withColumns({c: F.col("__bpe")[c] for c in ("n_tokens", "ids_sha256", "decoded_sha256")}).drop("__bpe")

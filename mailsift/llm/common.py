@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +40,13 @@ def with_text_key(df: DataFrame, text_col: str) -> DataFrame:
     return df.withColumns({TEXT_KEY[0]: F.xxhash64(text), TEXT_KEY[1]: F.xxhash64(F.lit("b"), text)})
 
 
+def text_parts(texts: pd.Series, chars: int = 1 << 20) -> Iterator[pd.Series]:
+    """``texts`` in stretches of about ``chars`` characters, so that a task holds the
+    results of few texts at a time, however long the texts of a batch are."""
+    for _, part in texts.groupby(texts.str.len().cumsum() // chars):
+        yield part
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the finalizer of splitmix64)."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

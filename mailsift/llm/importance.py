@@ -25,13 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mailsift.llm.common import saved, text_or_empty
+from mailsift.llm.common import saved, text_or_empty, text_parts
 
 BUCKETS = 10_000
 #: Share of the documents with at least MIN_WORDS words that is drawn, in percent.
 PERCENT, MIN_WORDS, SEED = 5, 20, 42
-#: Characters of the texts that are scanned together.
-PART_CHARS = 1 << 20
 #: How often a word occurs at least, and how many bytes it has at most, to be in a dictionary.
 DICTIONARY_COUNT, DICTIONARY_WORD = 3, 64
 
@@ -115,18 +113,13 @@ class RunHasher:
         return np.concatenate(runs) % BUCKETS, np.concatenate(owners), np.bincount(text, minlength=len(texts))
 
 
-def _parts(texts: pd.Series) -> Iterator[pd.Series]:
-    for _, part in texts.groupby(texts.str.len().cumsum() // PART_CHARS):
-        yield part
-
-
 def count_buckets(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """How many runs of all texts fall into each bucket. A task sends at most one row for each bucket."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, hasher = np.zeros(BUCKETS, np.int64), RunHasher()
         for batch in batches:
-            for part in _parts(batch["text"]):
+            for part in text_parts(batch["text"]):
                 total += np.bincount(hasher.buckets(list(part))[0], minlength=BUCKETS)
         yield pd.DataFrame({"bucket": np.arange(BUCKETS), "n": total})
 
@@ -157,13 +150,11 @@ def weigh_documents(docs: DataFrame, gains: np.ndarray, text_col: str = "text")
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hasher = RunHasher()
         for batch in batches:
-            rows = [np.empty((0, 3), np.int64)]
-            for part in _parts(batch):
+            for part in text_parts(batch):
                 buckets, owner, words = hasher.buckets(list(part))
                 weights = np.zeros(len(part), np.int64)
                 np.add.at(weights, owner, gains[buckets])
-                rows.append(np.stack([words, np.bincount(owner, minlength=len(part)), weights], axis=1))
-            yield pd.DataFrame(np.concatenate(rows), columns=["n_words", "n_features", "weight"])
+                yield pd.DataFrame({"n_words": words, "n_features": np.bincount(owner, minlength=len(part)), "weight": weights})
 
     out = docs.withColumn("__weight", weigh(text_or_empty(text_col)))
     return out.withColumns({c: F.col("__weight")[c] for c in ("n_words", "n_features", "weight")}).drop("__weight")
@@ -178,6 +169,8 @@ def draw_documents(weighed: DataFrame, id_col: str = "doc_id", percent: int = PE
     is its place in its range after all rows of those before, so no task sees all rows.
     """
     order = [F.col("__short"), F.desc("score"), F.asc_nulls_last(id_col)]
+    # Written before it is sorted: the ranges are found in a pass of their own.
+    weighed = saved(weighed, "weights")
     scored = weighed.withColumns({"score": F.col("weight") + gumbel_noise(F.col(id_col), seed), "__short": F.col("n_words") < min_words})
     ranged = saved(scored.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()), "score-ranges")
     sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("__short")).alias("long")).collect()

@@ -20,12 +20,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.common import mix, text_or_empty
+from mailsift.llm.common import mix, text_or_empty, text_parts
 
 #: A run has at least MIN_WORDS words and MIN_PERIODS periods.
 MIN_WORDS, MIN_PERIODS = 6, 4
-#: Characters of the texts that are searched together.
-PART_CHARS = 1 << 20
 
 _RUNS = "array<struct<start:int,length:int,period:int>>"
 
@@ -177,11 +175,11 @@ def collapse_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
 
     @F.pandas_udf(f"runs {_RUNS}, collapsed string")
-    def search(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for _, part in texts.groupby(texts.str.len().cumsum() // PART_CHARS):
-            rows += search_texts([t.encode("utf-8", "surrogatepass") for t in part])
-        return pd.DataFrame({"runs": [r for r, _ in rows], "collapsed": [c.decode("utf-8", "surrogatepass") for _, c in rows]})
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            for part in text_parts(texts):
+                runs, left = zip(*search_texts([t.encode("utf-8", "surrogatepass") for t in part]))
+                yield pd.DataFrame({"runs": runs, "collapsed": [c.decode("utf-8", "surrogatepass") for c in left]})
 
     out = docs.withColumn("__runs", search(text_or_empty(text_col)))
     return out.withColumns({c: F.col("__runs")[c] for c in ("runs", "collapsed")}).drop("__runs")

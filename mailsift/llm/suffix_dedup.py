@@ -15,18 +15,21 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.common import TEXT_KEY, mix, saved, text_or_empty, with_text_key
+from mailsift.llm.common import TEXT_KEY, mix, saved, text_or_empty, text_parts, with_text_key
 
 MIN_BYTES = 400
 #: Bytes of text in one suffix array, and windows of one anchor that may be in it.
 ARRAY_BYTES, ANCHOR_WINDOWS = 1 << 20, 1500
 
+#: Texts of fewer bytes share one table of powers; longer ones each get their own.
+SHORT_TEXT = 1 << 18
 #: Characters of text whose windows a task holds at a time.
 PART_CHARS = 4 << 20
 
@@ -34,23 +37,28 @@ _BASE = 0x9E3779B97F4A7C15
 _SPAN = "array<struct<start:int,end:int>>"
 
 
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base and of its inverse."""
+    steps = np.full((2, n), [[_BASE], [pow(_BASE, -1, 1 << 64)]], np.uint64)
+    steps[:, 0] = 1
+    return tuple(np.multiply.accumulate(steps, axis=1))
+
+
+@lru_cache(1)
+def _short_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(SHORT_TEXT)
+
+
 class RollingHash:
     """64-bit hashes of any substrings of one text, from a running sum."""
 
-    _powers = _inverses = np.ones(1, np.uint64)
-
     def __init__(self, data: np.ndarray):
-        if len(self._powers) <= len(data):
-            n = max(1 << 16, 2 * len(data))
-            for name, base in (("_powers", _BASE), ("_inverses", pow(_BASE, -1, 1 << 64))):
-                steps = np.full(n, base, np.uint64)
-                steps[0] = 1
-                setattr(RollingHash, name, np.multiply.accumulate(steps))
+        powers, self.inverses = _short_powers() if len(data) < SHORT_TEXT else _powers(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self._powers[:len(data)], out=self.sums[1:])
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self._inverses[starts] + (ends - starts).astype(np.uint64))
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverses[starts] + (ends - starts).astype(np.uint64))
 
 
 def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
@@ -189,8 +197,8 @@ def _windows(texts: DataFrame, length: int) -> DataFrame:
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sizes = batch["text"].str.len()
-            for _, part in batch.groupby(sizes.cumsum() // PART_CHARS):
+            for texts in text_parts(batch["text"], PART_CHARS):
+                part = batch.loc[texts.index]
                 data = [np.frombuffer(t.encode("utf-8", "surrogatepass"), np.uint8) for t in part["text"]]
                 long = [len(d) >= length for d in data]
                 found = [find_windows(d, length) for d, is_long in zip(data, long) if is_long]
@@ -327,14 +335,18 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, text_col: str = "te
     result = "kept_sha256" if digest else "kept"
 
     @F.pandas_udf(f"n_bytes long, n_removed long, n_spans long, {result} {'string' if digest else 'binary'}")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, found in zip(texts, spans):
-            data = text.encode("utf-8", "surrogatepass")
-            kept, removed, runs = _cut(data, found) if found is not None and len(found) else (data, 0, 0)
-            rows.append((len(data), removed, runs, hashlib.sha256(kept).hexdigest() if digest else kept))
-        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", result])
-
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, spans in batches:
+            for part in text_parts(texts):
+                rows = []
+                for text, found in zip(part, spans[part.index]):
+                    data = text.encode("utf-8", "surrogatepass")
+                    kept, removed, runs = _cut(data, found) if found is not None and len(found) else (data, 0, 0)
+                    rows.append((len(data), removed, runs, hashlib.sha256(kept).hexdigest() if digest else kept))
+                yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", result])
+
+    # Spark would cut each text again for every filter on the results.
+    cut = cut.asNondeterministic()
     spans = saved(repeated_spans(docs, length, text_col, anchor_windows).withColumnRenamed("spans", "__spans"), "repeated-spans")
     joined = with_text_key(docs, text_col).join(spans, TEXT_KEY, "left").withColumn("__cut", cut(text_or_empty(text_col), F.col("__spans")))
     return joined.withColumns({c: F.col("__cut")[c] for c in ("n_bytes", "n_removed", "n_spans", result)}).drop("__cut", "__spans", *TEXT_KEY)
