@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.columns import WS, strip_ws
+from mailsift.operators.graph import connected_components
 from mailsift.operators.messages import (
     aligned_column,
     attachment_hashes,
@@ -36,6 +37,8 @@ SEVERITIES = ["low", "medium", "high", "critical"]
 PAYMENT_PHRASES = ["wire transfer", "bank details", "invoice", "payment", "gift card"]
 
 PHISHING_THRESHOLD = 0.6
+#: Sums of rule scores may miss the threshold by rounding alone.
+ROUNDING = 1e-9
 
 _URL_RE = rf"(?i)(https?://[^{WS}]+)"
 _URL_TAIL_RE = r"""[.,;:!?)>'"]+$"""
@@ -295,6 +298,60 @@ def rule_hits(features: DataFrame, rules: DataFrame) -> DataFrame:
                                     for k in range(0, len(compiled), RULES_PER_SCAN)])
 
 
+def is_phishing(score: Column) -> Column:
+    """Whether a score reaches the phishing threshold."""
+    return score >= PHISHING_THRESHOLD - ROUNDING
+
+
+def rule_effectiveness(hits: DataFrame, rules: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each enabled rule: the messages it hits, how many of them have a label, how many labels
+    confirm phishing, the share of these (NULL without labels), and ``decisive``.
+
+    Decisive counts the phishing messages that would be clean without the rule. All
+    verdicts without one rule come from a single pass: a message's total less the
+    rule's own score tells what is left.
+    """
+    totals = hits.groupBy("path").agg(F.sum("score").alias("total"))
+    labelled = labels.select("path", "is_phishing")
+    counted = (hits.select("path", "rule_id", "score").join(totals, "path").join(labelled, "path", "left")
+               .groupBy("rule_id").agg(
+                   F.count(F.lit(1)).alias("hits"), F.count("is_phishing").alias("labelled"),
+                   F.count_if(F.col("is_phishing") == 1).alias("confirmed"),
+                   F.count_if(is_phishing(F.col("total")) & ~is_phishing(F.col("total") - F.col("score"))).alias("decisive")))
+    counts = {c: F.coalesce(c, F.lit(0)) for c in ("hits", "labelled", "confirmed", "decisive")}
+    return (rules.where("enabled").select("rule_id").join(counted, "rule_id", "left").withColumns(counts)
+            .select("rule_id", "hits", "labelled", "confirmed",
+                    F.when(F.col("labelled") > 0, F.col("confirmed") / F.col("labelled")).alias("precision"), "decisive"))
+
+
+def phishing_campaigns(verdicts: DataFrame) -> DataFrame:
+    """Campaigns of phishing messages that share a URL or an attached file, directly or
+    through other messages, however long the chain.
+
+    Messages and the values they carry form a two-sided graph whose connected
+    components are the campaigns, so a value in many messages adds one edge for each
+    of them, not one for each pair. A campaign is named by its least path; messages
+    that share nothing are campaigns of one.
+    """
+    phishing = (verdicts.where(F.col("verdict") == "phishing").select("path", "from", "date", "urls", "sha256")).checkpoint()
+    values = phishing.select("path", F.explode(F.concat(
+        F.transform("urls", lambda u: F.concat(F.lit("u"), u)), F.transform("sha256", lambda h: F.concat(F.lit("f"), h)))).alias("value"))
+    # Message nodes start with m, as a value could look like a path.
+    groups = connected_components(values.select(F.concat(F.lit("m"), "path").alias("src"), F.concat(F.lit("v"), "value").alias("dst")),
+                                  phishing.select(F.concat(F.lit("m"), "path").alias("node")))
+    members = (groups.where(F.col("node").startswith("m"))
+               .select(F.expr("substring(node, 2)").alias("path"), F.expr("substring(component, 2)").alias("campaign")).checkpoint())
+    found = values.join(members, "path").select("campaign", "value").distinct()
+    counts = found.groupBy("campaign").agg(F.count_if(F.col("value").startswith("u")).alias("urls"),
+                                           F.count_if(F.col("value").startswith("f")).alias("files"))
+    return (phishing.join(members, "path").groupBy("campaign")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("from").alias("senders"),
+                 F.min("date").alias("first_seen"), F.max("date").alias("last_seen"))
+            .join(counts, "campaign", "left")
+            .select("campaign", "messages", "senders", F.coalesce("urls", F.lit(0)).alias("urls"),
+                    F.coalesce("files", F.lit(0)).alias("files"), "first_seen", "last_seen"))
+
+
 def score_severity(score: Column) -> Column:
     """Severity label of a verdict score."""
     return (F.when(score >= 0.9, "critical").when(score >= PHISHING_THRESHOLD, "high")
@@ -319,7 +376,7 @@ def message_verdicts(messages: DataFrame, features: DataFrame, hits: DataFrame,
     return ev.select(
         "path", "message_id", "date", "from", "reply_to", "subject", "dmarc", "spf", "dkim",
         "urls", "attachments", "sha256", "score",
-        F.when(F.col("score") >= PHISHING_THRESHOLD, "phishing").otherwise("clean").alias("verdict"),
+        F.when(is_phishing(F.col("score")), "phishing").otherwise("clean").alias("verdict"),
         F.coalesce(F.col("categories"), F.array().cast("array<string>")).alias("categories"),
         score_severity(F.col("score")).alias("severity"))
 

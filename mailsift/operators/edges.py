@@ -8,6 +8,8 @@ self-loops are kept.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from mailsift.operators.graph import connected_components
 
 PREFIX = "user"
 
+log = logging.getLogger(__name__)
+
 
 def convert_edge_list(lines: DataFrame, prefix: str = PREFIX) -> DataFrame:
     """(ids..., from, to) for every well-formed line of a (ids..., line) frame;
@@ -32,11 +36,16 @@ def convert_edge_list(lines: DataFrame, prefix: str = PREFIX) -> DataFrame:
 
 
 def convert_edge_files(spark, paths, out_path: str, prefix: str = PREFIX) -> int:
-    """Read plain-text edge-list files line by line, write the kept edges as
-    UTF-8 JSON Lines under ``out_path`` and return how many were written."""
-    from mailsift.sources.tables import read_text_lines
+    """Read plain-text edge-list files line by line, write the kept edges as UTF-8 JSON
+    Lines (file, line_number, from, to) under ``out_path`` and return how many were written."""
+    from mailsift.sources.tables import numbered_lines
+
+    return write_edges_json(convert_edge_list(numbered_lines(spark, paths), prefix), out_path)
+
 
-    return write_edges_json(convert_edge_list(read_text_lines(spark, paths), prefix), out_path)
+def read_edges_json(spark, path: str, ids: str) -> DataFrame:
+    """Written edges, with the columns ``ids`` (as DDL) that tell where each was read."""
+    return spark.read.schema(f"{ids}, `from` string, `to` string").json(path)
 
 
 def edge_count(edges: DataFrame) -> DataFrame:
@@ -77,8 +86,9 @@ def reciprocal_pairs(edges: DataFrame) -> DataFrame:
 
 def edge_graph_components(edges: DataFrame) -> DataFrame:
     """Weakly connected components: (node, component, component_size)."""
-    comps = connected_components(edges.select(F.col("from").alias("src"), F.col("to").alias("dst")))
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    comps = connected_components(edges.select(F.col("from").alias("src"), F.col("to").alias("dst"))).checkpoint()
+    # Checkpointed, so that the join can split the nodes of a large component over tasks.
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     return comps.join(sizes, "component").select("node", "component", "component_size")
 
 
@@ -89,7 +99,8 @@ def approx_distinct_nodes(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def write_edges_json(edges: DataFrame, path: str) -> int:
-    """Write (from, to) edges as UTF-8 JSON Lines and return how many were written."""
-    out = edges.select("from", "to")
-    out.write.mode("overwrite").option("encoding", "UTF-8").json(path)
-    return out.sparkSession.read.schema("`from` string, `to` string").json(path).count()
+    """Write edges as UTF-8 JSON Lines, log and return how many were written."""
+    edges.write.mode("overwrite").option("encoding", "UTF-8").json(path)
+    n = edges.sparkSession.read.schema("`from` string, `to` string").json(path).count()
+    log.info("%d edges written to %s", n, path)
+    return n

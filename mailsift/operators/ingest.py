@@ -202,32 +202,31 @@ def store_after_ingest(store: DataFrame, raw: DataFrame, outcomes: DataFrame, wr
     return old.unionByName(new)
 
 
-def late_arrivals(raw: DataFrame, block_ids: int = 1 << 20,
+def late_arrivals(outcomes: DataFrame, block_ids: int = 1 << 20,
                   min_lateness_seconds: int = 86400) -> DataFrame:
-    """Rows whose parsed date lies more than a day behind the latest date read before them.
-
-    "Before" is ascending email_id. A running maximum over the whole table
-    would put every row in one task, so ids are cut into fixed-width blocks:
-    each block's running maximum is a window partitioned by block, and the
-    maximum of all earlier blocks comes from a small per-block table (one row
-    per block) whose prefix maximum is joined back.
+    """Rows whose parsed date lies more than a day behind the latest date accepted before them.
+
+    ``outcomes`` comes from ``ingest_outcomes``. Every row with a date is judged, but
+    only accepted ones move the latest date on: resent mail may bear any date. "Before" is
+    ascending email_id. A running maximum over the whole table would put every row
+    in one task, so ids are cut into fixed-width blocks: each block's running maximum
+    is a window partitioned by block, and the maximum of all earlier blocks comes
+    from a per-block table (one row per block) whose prefix maximum is joined back.
     """
-    dated = (raw.select("email_id", "source_file", parse_mail_date(F.col("date")).alias("parsed_date"))
-             .where(F.col("parsed_date").isNotNull())
-             .withColumn("block", F.floor(F.col("email_id") / F.lit(block_ids))))
     from pyspark.sql import Window
 
-    in_block = Window.partitionBy("block").orderBy("email_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    per_block = dated.groupBy("block").agg(F.max("parsed_date").alias("block_max"))
+    dated = (outcomes.select("email_id", "source_file", "outcome", parse_mail_date(F.col("date")).alias("parsed_date"))
+             .where(F.col("parsed_date").isNotNull())
+             .withColumn("accepted_date", F.when(F.col("outcome") == "accepted", F.col("parsed_date")))
+             .withColumn("block", F.floor(F.col("email_id") / F.lit(block_ids))))
+    in_block = Window.partitionBy("block").orderBy("email_id").rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = dated.groupBy("block").agg(F.max("accepted_date").alias("block_max"))
     prefix = per_block.select("block", F.max("block_max").over(earlier).alias("before_block"))
-    out = (dated.withColumn("in_block_prior", F.max("parsed_date").over(in_block))
-           .join(F.broadcast(prefix), "block", "left")
-           .withColumn("max_prior_date", F.greatest("in_block_prior", "before_block"))
-           .withColumn("lateness_seconds",
-                       F.unix_micros("max_prior_date") - F.unix_micros("parsed_date"))
-           .where(F.col("lateness_seconds") > F.lit(min_lateness_seconds * 1_000_000))
-           .withColumn("lateness_seconds",
-                       (F.col("lateness_seconds") / F.lit(1_000_000)).cast("bigint")))
-    return out.select("email_id", "source_file", "parsed_date", "max_prior_date", "lateness_seconds")
+    late = F.unix_micros("max_prior_date") - F.unix_micros("parsed_date")
+    return (dated.withColumn("in_block_prior", F.max("accepted_date").over(in_block))
+            .join(prefix, "block", "left")
+            .withColumn("max_prior_date", F.greatest("in_block_prior", "before_block"))
+            .where(late > min_lateness_seconds * 1_000_000)
+            .select("email_id", "source_file", "parsed_date", "max_prior_date",
+                    (late / 1_000_000).cast("bigint").alias("lateness_seconds")))

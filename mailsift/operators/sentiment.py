@@ -11,40 +11,49 @@ Scoring rules:
   * scores are clamped to [-1, 1] and [0, 1]; an email's scores are the means
     of its assessments, or 0.0 and 0.0 without any.
 
-The lexicon is a reference table of a few dozen words. Its size is checked and
-it is inlined into the plan as a map literal, so scoring is a per-row
-projection with no shuffle; the mean is accumulated in token order, so the
-scores are bit-for-bit the same whatever the partitioning (DBSCAN relies on
-coincident points being exactly equal).
+A small lexicon is written into the plan as a map, so scoring is a per-row projection
+with no shuffle; a large one is joined to the distinct words of each email. The mean is
+accumulated in token order, so the scores are bit-for-bit the same whatever the
+partitioning (DBSCAN relies on coincident points being exactly equal).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words that negate the assessment that follows them.
 NEGATIONS = ["no", "not", "never"]
 
-MAX_LEXICON_ENTRIES = 100_000
+_ENTRIES = "map<string, struct<p:double,s:double,i:double,m:boolean>>"
+#: Lexicons of up to this many words are written into the plan; larger ones are joined.
+INLINE_WORDS = 5_000
 
 
-def _lexicon_map(lexicon: DataFrame):
-    """Collect the lexicon as a map literal after checking that it is small."""
-    n = lexicon.count()
-    if n > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"sentiment lexicon has {n} entries; at most {MAX_LEXICON_ENTRIES} are inlined")
-    rows = lexicon.select("word", "polarity", "subjectivity", "intensity", "is_modifier").collect()
-    entries = []
-    for r in rows:
-        entries += [F.lit(r["word"]),
-                    F.struct(F.lit(float(r["polarity"])).alias("p"),
-                             F.lit(float(r["subjectivity"])).alias("s"),
-                             F.lit(float(r["intensity"])).alias("i"),
-                             F.lit(bool(r["is_modifier"])).alias("m"))]
-    if not entries:
-        return None
-    return F.create_map(*entries)
+def _entry() -> Column:
+    """What the lexicon says about a word."""
+    return F.struct(F.col("polarity").cast("double").alias("p"), F.col("subjectivity").cast("double").alias("s"),
+                    F.col("intensity").cast("double").alias("i"), F.col("is_modifier").cast("boolean").alias("m"))
+
+
+def _with_entries(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add ``_lex``: the lexicon entry of each token in ``_tok``, NULL for other words.
+
+    Either way the entries stand in the order of the tokens, so scores don't depend on
+    the size of the lexicon.
+    """
+    if lexicon.limit(INLINE_WORDS + 1).count() <= INLINE_WORDS:
+        entries = [x for r in lexicon.select("word", _entry().alias("e")).collect()
+                   for x in (F.lit(r["word"]), F.struct(*[F.lit(v).alias(k) for k, v in r["e"].asDict().items()]))]
+        known = F.create_map(*entries) if entries else F.lit(None).cast(_ENTRIES)
+        return tokens.withColumn("_lex", F.transform("_tok", lambda t: F.try_element_at(known, t)))
+    # Rows are numbered once and written, as they could get other numbers when computed again.
+    rows = tokens.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    known = (rows.select("_row", F.explode(F.array_distinct("_tok")).alias("word"))
+             .join(lexicon.select("word", _entry().alias("e")), "word")
+             .groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("word", "e"))).alias("_known")))
+    return (rows.join(known, "_row", "left")
+            .withColumn("_lex", F.transform("_tok", lambda t: F.try_element_at("_known", t))).drop("_row", "_known"))
 
 
 def score_tokens(df: DataFrame, lexicon: DataFrame, body: str = "body") -> DataFrame:
@@ -54,14 +63,10 @@ def score_tokens(df: DataFrame, lexicon: DataFrame, body: str = "body") -> DataF
     scores) so that each array is computed once per row and the per-token work
     is constant-time array access.
     """
-    lex = _lexicon_map(lexicon)
-    if lex is None:
-        return df.withColumn("_s", F.struct(F.lit(0.0).alias("polarity"), F.lit(0.0).alias("subjectivity"),
-                                            F.lit(0).alias("n_assessments")))
     negations = F.array(*[F.lit(w) for w in NEGATIONS])
     toks = df.withColumn("_tok", F.transform(
         F.regexp_extract_all(F.coalesce(F.col(body), F.lit("")), F.lit(r"(\p{L}+)"), 1), lambda t: F.lower(t)))
-    info = toks.withColumn("_lex", F.transform(F.col("_tok"), lambda t: F.try_element_at(lex, t)))
+    info = _with_entries(toks, lexicon)
     tok, ent = F.col("_tok"), F.col("_lex")
 
     def score(i):

@@ -12,20 +12,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.operators import ingest
+from mailsift.sources.stores import read_store, write_store
 
 
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The stored collection: a Parquet folder whose appended parts may have more fields."""
-    return spark.read.option("mergeSchema", True).parquet(store_path)
-
-
-def run_ingest(raw: DataFrame, store_path: str, out_dir: str, order=("source_file",)) -> DataFrame:
-    """Ingest ``raw`` (rows with source_file) into the store at ``store_path``;
-    returns (email_id, source_file, outcome).
+def run_ingest(raw: DataFrame, store_path: str, out_dir: str, order=("source_file",),
+               store_format: str = "parquet") -> DataFrame:
+    """Ingest ``raw`` (rows with source_file) into the store at ``store_path``, kept as
+    ``store_format`` (parquet or json); returns (email_id, source_file, outcome).
 
     Rows without an ``email_id`` get one, ascending by ``order``, and are written
     to ``out_dir`` with it; of equal new emails the one with the least id is kept.
@@ -34,7 +31,7 @@ def run_ingest(raw: DataFrame, store_path: str, out_dir: str, order=("source_fil
     as it was before this run.
     """
     spark = raw.sparkSession
-    store = read_store(spark, store_path)
+    store = read_store(spark, store_path, store_format)
     if "email_id" not in raw.columns or not raw.where(F.col("email_id").isNull()).isEmpty():
         incoming = os.path.join(out_dir, "incoming")
         ingest.with_ids(raw, store, order).write.mode("overwrite").parquet(incoming)
@@ -43,7 +40,7 @@ def run_ingest(raw: DataFrame, store_path: str, out_dir: str, order=("source_fil
     ingest.ingest_outcomes(raw, store).write.mode("overwrite").parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
     accepted = ingest.accepted_emails(raw, outcomes).withColumn("stored_at", F.current_timestamp())
-    accepted.write.mode("append").parquet(store_path)
+    write_store(accepted, store_path, store_format)
     rejected = (outcomes.where(~F.col("outcome").isin("accepted", "duplicate"))
                 .select("email_id", F.col("outcome").alias("reason")))
     (raw.join(rejected, "email_id")

@@ -98,13 +98,23 @@ def store_after_ingest(spark, base):
 
 
 def late_arrivals(spark, base):
-    return ingest.late_arrivals(_raw(spark, base))
+    return ingest.late_arrivals(_outcomes(spark, base))
 
 
 # --------------------------------------------------------------------------
 # Stored collection reports
 # --------------------------------------------------------------------------
 
+def export_email_store(spark, base):
+    """The stored collection as read back from a copy in JSON documents."""
+    from mailsift.plans.workspace import scratch_dir
+    from mailsift.sources.stores import read_store, write_store
+
+    store, path = _store(spark, base), scratch_dir(spark, "json-store")
+    write_store(store, path, "json")
+    return read_store(spark, path, "json").select(store.columns)
+
+
 def email_summary(spark, base):
     return stats.email_summary(_store(spark, base))
 
@@ -254,7 +264,12 @@ def sentiment_cluster_report(spark, base):
 # --------------------------------------------------------------------------
 
 def convert_edge_list(spark, base):
-    return _edges(spark, base)
+    """The edges as written in JSON Lines, each with the line it comes from."""
+    from mailsift.plans.workspace import scratch_dir
+
+    path = scratch_dir(spark, "edges")
+    edges.write_edges_json(_edges(spark, base), path)
+    return edges.read_edges_json(spark, path, "line_id bigint")
 
 
 def edge_count(spark, base):
@@ -411,6 +426,27 @@ def rules_vs_labels(spark, base):
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
+def rule_effectiveness(spark, base):
+    feats = _features(spark, base, parsed_messages(spark, base))
+    rules = read_table(spark, base, "detection_rules")
+    return detect.rule_effectiveness(detect.rule_hits(feats, rules).persist(), rules, read_table(spark, base, "message_labels"))
+
+
+def phishing_campaigns(spark, base):
+    return detect.phishing_campaigns(message_verdicts(spark, base))
+
+
+def sender_domain_daily(spark, base):
+    """Messages and phishing verdicts per sender domain and UTC day."""
+    from mailsift.functions.columns import utc_day
+
+    msgs = parsed_messages(spark, base)
+    domains = messages.well_formed(msgs).select("path", F.lower("from_domain").alias("from_domain"))
+    return (verdicts_for(spark, base, msgs)[0].select("path", utc_day(F.col("date")).alias("day"), "verdict").join(domains, "path")
+            .groupBy("from_domain", "day")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("verdict") == "phishing").alias("phishing")))
+
+
 def phishing_score(spark, base):
     msgs = parsed_messages(spark, base)
     return model.phishing_score(msgs, read_table(spark, base, "message_labels"))
@@ -434,15 +470,13 @@ def detect_threats(spark, base):
 
 
 def enrich_cached(spark, base):
+    """The cache after all indicators were looked up in the local reputation lists."""
     from mailsift.plans.detection import enrich_with_cache, reputation_provider
+    from mailsift.plans.workspace import scratch_dir
 
-    msgs = parsed_messages(spark, base)
-    indicators = detect.message_indicators(msgs)
+    indicators = detect.message_indicators(parsed_messages(spark, base))
     provider = reputation_provider(read_table(spark, base, "reputation_list"))
-    cache = spark.createDataFrame([], "type string, value string, listed boolean, severity string, "
-                                      "sources array<string>, tags array<string>")
-    _, new_cache = enrich_with_cache(indicators, cache, provider)
-    return new_cache
+    return enrich_with_cache(indicators, scratch_dir(spark, "reputation-cache"), provider)[1]
 
 
 def merge_iocs(spark, base):

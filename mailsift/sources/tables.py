@@ -62,15 +62,18 @@ def shard_rows(files: DataFrame, extra: T.StructType = EXTRA_FIELDS) -> DataFram
 
     fields = [f for f in SHARD_SCHEMA.fields if f.name != "email_id"] + extra.fields
     text = F.coalesce(F.col("content").cast("string"), F.lit(""))
-    kind = F.schema_of_variant(F.try_parse_json(text))
-    emails = F.from_json(text, T.ArrayType(T.StructType(fields)))
-    whole = F.coalesce(kind.startswith("ARRAY<OBJECT") | ((kind == "ARRAY<VOID>") & (F.size(emails) == 0)), F.lit(False))
     read = files.select(F.col("path").alias("source_file"), text.alias("text"),
-                        emails.alias("emails"), whole.alias("whole"))
-    good = (read.where("whole").select("source_file", F.posexplode("emails").alias("position", "e"))
-            .select("source_file", "position", "e.*", F.lit(None).cast("string").alias(CORRUPT_COLUMN)))
-    bad = read.where("not whole").select("source_file", F.col("text").alias(CORRUPT_COLUMN))
-    return good.unionByName(bad, allowMissingColumns=True)
+                        F.from_json(text, T.ArrayType(T.StructType(fields))).alias("emails"))
+    # In brackets, the text is one element only if nothing follows the array in it.
+    one_array = (F.json_array_length(F.concat(F.lit("["), "text", F.lit("]"))) == 1) & (F.json_array_length("text") == F.size("emails"))
+    whole = F.coalesce(one_array & ~F.exists("emails", lambda e: e.isNull()), F.lit(False))
+    corrupt = F.struct(F.lit(None).cast("int").alias("position"), F.lit(None).cast(T.StructType(fields)).alias("e"),
+                       F.col("text").alias(CORRUPT_COLUMN))
+    rows = F.when(whole, F.transform("emails", lambda e, k: F.struct(
+        k.alias("position"), e.alias("e"), F.lit(None).cast("string").alias(CORRUPT_COLUMN)))).otherwise(F.array(corrupt))
+    # An outer explode with a filter behind it: Spark would parse each file twice to filter before.
+    return (read.select("source_file", F.explode_outer(rows).alias("r")).where("r is not null")
+            .select("source_file", "r.position", "r.e.*", f"r.{CORRUPT_COLUMN}"))
 
 
 def read_json_shards(spark: SparkSession, paths, multiline: bool = True) -> DataFrame:
@@ -91,6 +94,28 @@ def read_json_shards(spark: SparkSession, paths, multiline: bool = True) -> Data
         *[f.name for f in RAW_EMAIL_SCHEMA.fields], CORRUPT_COLUMN)
 
 
+def numbered_lines(spark: SparkSession, paths) -> DataFrame:
+    """The lines of plain-text files as (file, line_number, line), numbered from 1 in each file.
+
+    A file may be read in several splits, each of which only knows its own lines.
+    Within a split, rows are numbered in reading order; the lines of a file's earlier
+    splits are counted and added, so the way files are split changes no number.
+    Lines end with a newline; a carriage return before it stays in ``line``.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    split = ["path", "split"]
+    lines = (spark.read.option("lineSep", "\n").text(paths)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+                     F.col("_metadata.file_name").alias("file"), F.col("value").alias("line"))
+             .withColumn("read", F.monotonically_increasing_id()))
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy(*split).agg(F.min("read").alias("first"), F.count(F.lit(1)).alias("n"))
+              .select(*split, (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift")))
+    return lines.join(splits, split).select("file", (F.col("read") + F.col("shift")).alias("line_number"), "line")
+
+
 def read_text_lines(spark: SparkSession, paths) -> DataFrame:
     """Read plain-text files as one row per line with the file name."""
     from pyspark.sql import functions as F

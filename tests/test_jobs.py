@@ -10,10 +10,12 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from mailsift.functions.columns import parse_mail_date
 from mailsift.operators import edges, ingest, stats
 from mailsift.plans import queries as q
-from mailsift.plans.ingest_job import read_store, run_ingest
+from mailsift.plans.ingest_job import run_ingest
 from mailsift.plans.reports import email_report, read_csv, write_csv
+from mailsift.sources.stores import read_store
 from mailsift.sources.tables import read_json_shards, read_table, shard_rows, table_path
 from mailsift.streaming import jobs
 
@@ -202,10 +204,17 @@ def test_sample_exact_size(spark, sf001):
 
 
 def test_late_arrivals_cross_blocks(spark, sf001):
-    raw = read_table(spark, sf001, "raw_emails")
-    a = {tuple(r) for r in ingest.late_arrivals(raw).collect()}
-    b = {tuple(r) for r in ingest.late_arrivals(raw, block_ids=97).collect()}
-    assert a == b
+    outcomes = ingest.ingest_outcomes(read_table(spark, sf001, "raw_emails"), read_table(spark, sf001, "email_store"))
+    dated = outcomes.select("email_id", "source_file", "outcome", parse_mail_date(F.col("date")).alias("d")).where("d is not null")
+    latest, late = None, set()
+    for r in dated.orderBy("email_id").collect():
+        if latest and (latest - r["d"]).total_seconds() > 86400:
+            late.add((r["email_id"], r["source_file"], r["d"], latest, int((latest - r["d"]).total_seconds())))
+        if r["outcome"] == "accepted":
+            latest = max(latest or r["d"], r["d"])
+    assert late
+    for block_ids in (1 << 20, 97):
+        assert {tuple(r) for r in ingest.late_arrivals(outcomes, block_ids=block_ids).collect()} == late
 
 
 def test_components_cross_check(spark, sf001):
