@@ -173,20 +173,33 @@ def _valid_java_regex(spark: SparkSession, pattern: str) -> bool:
         return False
 
 
+def _shortened(text: Column, most: int) -> Column:
+    """``text`` and all that is left of it with up to ``most`` characters deleted."""
+    found = last = F.array(text)
+    for _ in range(most):
+        last = F.array_distinct(F.flatten(F.transform(last, lambda s: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1))),
+            lambda k: F.concat(F.substr(s, F.lit(1), k - 1), F.substr(s, k + 1))))))
+        found = F.concat(found, last)
+    return F.array_distinct(found)
+
+
 def lookalike_senders(messages: DataFrame, protected: DataFrame) -> DataFrame:
     """Sender domains within 1..max_edits code-point edits of a protected domain.
 
-    Distinct sender domains (far fewer than messages) meet the small protected
-    list in a broadcast nested-loop join with a bounded Levenshtein distance,
-    and the matches are joined back to messages on the domain.
+    Two strings that are k edits apart have a common rest after k deletions from
+    each. So distinct sender domains (far fewer than messages) meet the protected
+    ones in an equality join on such rests, and only pairs that share one are
+    compared. A domain of n characters has about n^k / k! rests: keep max_edits small.
     """
+    most = protected.agg(F.max("max_edits")).first()[0] or 0
     doms = well_formed(messages).where(F.col("from_domain").isNotNull()).select(
         "path", F.lower(F.col("from_domain")).alias("d"), "from_domain")
-    distinct = doms.select("d").distinct()
-    prot = small(protected.select(F.col("domain").alias("protected_domain"), "max_edits"))
-    edits = F.levenshtein(F.col("d"), F.col("protected_domain"))
-    near = (distinct.join(prot, (F.abs(F.length("d") - F.length("protected_domain")) <= F.col("max_edits")))
-            .select("d", "protected_domain", edits.alias("edits"), "max_edits")
+    senders = doms.select("d").distinct().select("d", F.explode(_shortened(F.col("d"), most)).alias("rest"))
+    names = protected.select(F.col("domain").alias("protected_domain"), "max_edits",
+                             F.explode(_shortened(F.col("domain"), most)).alias("rest"))
+    near = (senders.join(names, "rest").select("d", "protected_domain", "max_edits").distinct()
+            .withColumn("edits", F.levenshtein("d", "protected_domain"))
             .where((F.col("edits") >= 1) & (F.col("edits") <= F.col("max_edits"))))
     return doms.join(near, "d").select("path", "from_domain", "protected_domain", F.col("edits").cast("int"))
 

@@ -92,6 +92,33 @@ def edge_graph_components(edges: DataFrame) -> DataFrame:
     return comps.join(sizes, "component").select("node", "component", "component_size")
 
 
+def user_triangles(edges: DataFrame) -> DataFrame:
+    """(node, neighbours, triangles, clustering) for every node; direction, repeats and self-loops don't count.
+
+    Each pair of neighbours points to the one with more neighbours. Every triangle is
+    then found once, at its node with the fewest, and no node points to more than the
+    square root of twice the number of pairs, however many neighbours a hub has.
+    """
+    pairs = (edges.where(F.col("from") != F.col("to"))
+             .select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b")).distinct().checkpoint())
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    degrees = ends.groupBy("node").agg(F.count(F.lit(1)).alias("neighbours")).checkpoint()
+
+    def ranked(column: str) -> DataFrame:
+        return degrees.select(F.col("node").alias(column), F.struct("neighbours", "node").alias(f"{column}_rank"))
+
+    pointed = (pairs.join(ranked("a"), "a").join(ranked("b"), "b")
+               .select(F.least("a_rank", "b_rank").alias("low"), F.greatest("a_rank", "b_rank").alias("high")).checkpoint())
+    wedges = (pointed.join(pointed.withColumnRenamed("high", "top"), "low").where(F.col("high") < F.col("top")))
+    closed = wedges.join(pointed.select(F.col("low").alias("high"), F.col("high").alias("top")), ["high", "top"])
+    triangles = (closed.select(F.explode(F.array("low.node", "high.node", "top.node")).alias("node"))
+                 .groupBy("node").agg(F.count(F.lit(1)).alias("triangles")))
+    nodes = edges.select(F.explode(F.array("from", "to")).alias("node")).distinct()
+    found = nodes.join(degrees, "node", "left").join(triangles, "node", "left").na.fill(0, ["neighbours", "triangles"])
+    possible = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return found.withColumn("clustering", F.when(possible > 0, F.col("triangles") / possible).otherwise(0.0))
+
+
 def approx_distinct_nodes(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct node labels."""
     nodes = edges.select(F.explode(F.array("from", "to")).alias("node"))

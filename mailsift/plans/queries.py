@@ -292,6 +292,10 @@ def edge_graph_components(spark, base):
     return edges.edge_graph_components(_edges(spark, base))
 
 
+def user_triangles(spark, base):
+    return edges.user_triangles(_edges(spark, base))
+
+
 def approx_distinct_nodes(spark, base):
     return edges.approx_distinct_nodes(_edges(spark, base))
 

@@ -6,12 +6,13 @@ import base64
 import datetime as dt
 import hashlib
 import os
+import random
 
 import pytest
 
 from mailsift.operators import detect
 from mailsift.plans import queries as q
-from mailsift.plans.detection import enrich_with_cache
+from mailsift.plans.detection import detect_folder, enrich_with_cache
 
 FILE = b"\x00made-up attachment"
 SHA = hashlib.sha256(FILE).hexdigest()
@@ -140,6 +141,42 @@ def test_whole_detection_job(spark, base):
     assert events == {r["path"]: r["verdict"] for r in q.message_verdicts(spark, base).collect()}
 
 
+def test_a_folder_of_messages(spark, base, scratch):
+    for path, content in MAIL.items():
+        file = os.path.join(scratch, "mail", path)
+        os.makedirs(os.path.dirname(file), exist_ok=True)
+        with open(file, "wb") as f:
+            f.write(content)
+    out = os.path.join(scratch, "out")
+    found = {r["file"]: (r["outcome"], r["message_id"], r["indicators"]) for r in
+             detect_folder(spark, os.path.join(scratch, "mail"), base, out).collect()}
+    assert found == {"1.eml": ("clean", "<1@x>", 3), "2.eml": ("phishing", "<2@x>", 3), "3.eml": ("phishing", None, 6),
+                     "4.eml": ("phishing", "<4@x>", 2), "5.eml": ("clean", "<5@x>", 1), "6.eml": ("malformed", None, None)}
+    assert spark.read.json(os.path.join(out, "events")).count() == 5 and spark.read.json(os.path.join(out, "alerts")).count() == 3
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 1
+    listed = spark.read.option("header", True).csv(os.path.join(out, "iocs")).where("severity is not null")
+    assert {r["value"] for r in listed.collect()} == {"pay.evil.zip", "198.51.100.7"}
+
+
+def test_near_domains_equal_all_pairs(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abé", k=rng.randint(0, 6)))
+    senders, names = sorted({word() for _ in range(120)}), sorted({word() for _ in range(12)})
+    messages = spark.createDataFrame([(str(k), s, None) for k, s in enumerate(senders)], "path string, from_domain string, error string")
+    protected = spark.createDataFrame([(n, k % 3) for k, n in enumerate(names)], "domain string, max_edits int")
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a):
+            row, old = [i + 1], row
+            for j, y in enumerate(b):
+                row.append(min(old[j + 1] + 1, row[j] + 1, old[j] + (x != y)))
+        return row[-1]
+
+    near = {(str(k), s, n, edits(s, n)) for k, s in enumerate(senders) for m, n in enumerate(names) if 1 <= edits(s, n) <= m % 3}
+    assert near and rows(detect.lookalike_senders(messages, protected)) == near
+
+
 def test_decisive_rules_equal_reruns_without_them(spark, base):
     found = {r["rule_id"]: r for r in q.rule_effectiveness(spark, base).collect()}
     figures = {k: (r["hits"], r["labelled"], r["confirmed"], r["precision"]) for k, r in found.items()}

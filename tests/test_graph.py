@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
+from mailsift.operators.edges import user_triangles
 from mailsift.operators.graph import connected_components, dense_index
 
 
@@ -52,3 +54,16 @@ def test_dense_index(spark):
     df = spark.createDataFrame([(i,) for i in ids], "c bigint").repartition(5)
     got = {r["c"]: r["i"] for r in dense_index(df, "c", "i").collect()}
     assert got == {c: k for k, c in enumerate(sorted(ids))}
+
+
+def test_triangles_equal_a_plain_count(spark):
+    rng = random.Random(2)
+    edges = [(f"u{rng.randint(0, 25)}", f"u{rng.randint(0, 25)}") for _ in range(150)] + [("hub", f"u{k}") for k in range(26)]
+    edges += [("lone", "lone"), ("x", "y"), ("y", "x"), ("x", "y")]
+    near = {n: {b for a, b in edges if a == n} | {a for a, b in edges if b == n} for e in edges for n in e}
+    expected = set()
+    for n, others in near.items():
+        others.discard(n)
+        k, t = len(others), sum(b in near[a] for a, b in combinations(sorted(others), 2))
+        expected.add((n, k, t, t / (k * (k - 1) / 2) if k > 1 else 0.0))
+    assert {tuple(r) for r in user_triangles(spark.createDataFrame(edges, "`from` string, `to` string")).collect()} == expected
