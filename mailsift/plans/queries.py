@@ -259,6 +259,17 @@ def sentiment_cluster_report(spark, base):
                                   out_dir=scratch_dir(spark, "sentiment-clusters"))
 
 
+def sentiment_cluster_document(spark, base):
+    """The clusters of all stored emails as one JSON document, as written, and their number."""
+    from mailsift.plans.reports import sentiment_cluster_rows, write_cluster_json
+    from mailsift.plans.workspace import scratch_dir
+
+    path = scratch_dir(spark, "cluster-document")
+    write_cluster_json(sentiment_cluster_rows(_store(spark, base), _lexicon(spark, base), fraction=1.0), path)
+    labels = F.json_object_keys(F.get_json_object("value", "$.centroids"))
+    return spark.read.text(path).select(F.size(labels).cast("bigint").alias("clusters"), F.col("value").alias("document"))
+
+
 # --------------------------------------------------------------------------
 # Edge lists
 # --------------------------------------------------------------------------

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailsift.operators import edges, sentiment
+from mailsift.plans import queries as q
 from mailsift.plans.ingest_job import run_ingest
 from mailsift.sources.stores import STORE_FIELDS, read_store, write_store
 from mailsift.sources.tables import numbered_lines, read_binary_files, shard_rows
@@ -110,6 +111,25 @@ def test_a_large_lexicon_gives_the_same_scores(spark, monkeypatch):
     assert {tuple(r)[1:] for r in none} == {(0.0, 0.0, 0)}
 
 
+def test_cluster_document(spark, scratch):
+    schema = "word string, polarity double, subjectivity double, intensity double, is_modifier boolean"
+    lexicon = [("good", 0.5, 0.25, 1.0, False), ("bad", -0.5, 0.75, 1.0, False), ("odd", 0.1, 0.9, 1.0, False)]
+    spark.createDataFrame(lexicon, schema).write.parquet(f"{scratch}/sentiment_lexicon.parquet")
+    words = ["good"] * 25 + ["bad"] * 21 + ["odd"] * 3
+    emails = [(k, f"s{k}", "t", "d", None if k % 2 else "x", f'{w} "\n ', [], None) for k, w in enumerate(words)]
+
+    def document(rows):
+        spark.createDataFrame(rows, STORE_FIELDS).write.mode("overwrite").parquet(f"{scratch}/email_store.parquet")
+        row, = q.sentiment_cluster_document(spark, scratch).collect()
+        return row["clusters"], json.loads(row["document"])
+
+    clusters, found = document(emails)
+    assert clusters == 2 and sorted(found["centroids"].values()) == [[-0.5, 0.75], [0.5, 0.25]]
+    label = next(k for k, v in found["centroids"].items() if v[0] == 0.5)
+    assert found["closest_emails"][label] == {"from": "s0", "to": "t", "subject": "x", "body": 'good "\n ', "polarity": 0.5, "subjectivity": 0.25}
+    assert document(emails[-3:]) == (0, {"centroids": {}, "closest_emails": {}})
+
+
 def test_mean_sentiment_of_senders(spark):
     lexicon = spark.createDataFrame([("good", 0.5, 0.5, 1.0, False)],
                                     "word string, polarity double, subjectivity double, intensity double, is_modifier boolean")
