@@ -2,18 +2,16 @@
 
 Reference lists (reputation entries, URL watchlist, protected domains, known
 people, detection rules) are small curated tables. Joins against them are
-broadcast only after their row count is checked against ``MAX_LIST_ROWS``;
-larger lists fall back to ordinary shuffle joins. Rule conditions are Spark
-SQL text, compiled once on the driver into projections, so rules are
-evaluated inside the same generated code as the features.
+broadcast only after their size is checked; larger lists fall back to ordinary
+shuffle joins. Rule conditions are Spark SQL text, compiled once on the driver into
+projections, so rules are evaluated inside the same generated code as the features.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.columns import WS, strip_ws
@@ -25,8 +23,9 @@ from mailsift.operators.messages import (
     well_formed,
     with_auth,
 )
+from mailsift.operators.patterns import with_matches
+from mailsift.sources.tables import small
 
-MAX_LIST_ROWS = 1_000_000
 #: Rules compiled into one projection; more rules take further scans of the features.
 RULES_PER_SCAN = 500
 
@@ -46,11 +45,6 @@ _OCTET = r"(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _IPV4_RE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
 
 
-def small(df: DataFrame, limit: int = MAX_LIST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is within ``limit``."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def severity_rank(c: Column) -> Column:
     """1-based position of a severity label (0 when unknown or NULL)."""
     return F.coalesce(F.array_position(F.array(*[F.lit(s) for s in SEVERITIES]), c), F.lit(0))
@@ -164,15 +158,6 @@ def suspicious_urls(messages: DataFrame, watchlist: DataFrame) -> DataFrame:
                                              "pattern_match")
 
 
-def _valid_java_regex(spark: SparkSession, pattern: str) -> bool:
-    """Check a pattern with the JVM's own regex compiler."""
-    try:
-        spark._jvm.java.util.regex.Pattern.compile(pattern)
-        return True
-    except IllegalArgumentException:  # PySpark's name for the JVM's PatternSyntaxException
-        return False
-
-
 def _shortened(text: Column, most: int) -> Column:
     """``text`` and all that is left of it with up to ``most`` characters deleted."""
     found = last = F.array(text)
@@ -220,24 +205,15 @@ def bec_signals(messages: DataFrame, people: DataFrame) -> DataFrame:
 
 def url_flags(urls: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Add host, suspicious_tld, matched_patterns and pattern_match to rows with a
-    ``url`` column. Top-level domains are looked up by a join. Patterns are code
-    that analysts maintain, so they are compiled into the projection; invalid
-    ones are dropped up front since they can never match."""
+    ``url`` column. Top-level domains are looked up by a join; invalid patterns match
+    nothing."""
     tlds = (watchlist.where((F.col("kind") == "tld") & F.col("value").isNotNull())
             .select(F.lower(strip_ws(F.col("value"))).alias("_tld")).distinct().withColumn("_listed_tld", F.lit(True)))
-    patterns = []
-    for r in watchlist.where(F.col("kind") == "pattern").orderBy("entry_id").select("entry_id", "value").collect():
-        if r["value"] is None or not _valid_java_regex(watchlist.sparkSession, r["value"]):
-            continue
-        patterns.append((int(r["entry_id"]), r["value"]))
     host = url_host(F.col("url"))
     tld = F.substring_index(host, ".", -1)
-    matched = (F.array_compact(F.array(*[F.when(F.col("url").rlike(p), F.lit(i).cast("bigint"))
-                                         for i, p in patterns]))
-               if patterns else F.array().cast("array<bigint>"))
-    return (urls.withColumn("host", host).withColumn("_tld", F.lower(tld)).join(small(tlds), "_tld", "left")
+    flagged = with_matches(urls, "url", watchlist.where(F.col("kind") == "pattern"))
+    return (flagged.withColumn("host", host).withColumn("_tld", F.lower(tld)).join(small(tlds), "_tld", "left")
             .withColumn("suspicious_tld", F.coalesce("_listed_tld", F.lit(False))).drop("_tld", "_listed_tld")
-            .withColumn("matched_patterns", matched)
             .withColumn("pattern_match", F.size("matched_patterns") > 0))
 
 

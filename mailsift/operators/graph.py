@@ -15,7 +15,10 @@ component of a node is the least label reachable from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -78,8 +81,6 @@ def dense_index(df: DataFrame, col: str, out: str) -> DataFrame:
     partition) give each partition's offset through a running sum, and a row
     number within the partition completes the position.
     """
-    from pyspark.sql import Window
-
     n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     parted = df.repartitionByRange(n, col).withColumn("_part", F.spark_partition_id())
     counts = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -90,3 +91,63 @@ def dense_index(df: DataFrame, col: str, out: str) -> DataFrame:
             .join(F.broadcast(offsets), "_part")
             .withColumn(out, (F.col("_offset") + F.col("_r") - 1).cast("int"))
             .drop("_part", "_r", "_offset"))
+
+
+def running_totals(df: DataFrame, keys: list[str], order: list[str], amount: Column, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``amount`` over the rows with equal ``keys`` that come
+    earlier in ``order``, which has no ties.
+
+    Rows are dealt out by range of keys and order, so a large group spans several
+    tasks; each task adds what the group's rows in earlier ones sum up to.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (df.withColumn("_amount", amount).repartitionByRange(parts, *keys, *order)
+            .withColumn("_part", F.spark_partition_id()).checkpoint())
+    group = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    sums = rows.groupBy(*keys, "_part").agg(F.sum("_amount").alias("_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # Only groups that go on from one task to the next have a row here.
+    carried = (sums.withColumn("_carried", F.sum("_sum").over(earlier)).where(F.col("_carried").isNotNull())
+               .select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_part").alias("_later"), "_carried"))
+    within = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("_within", F.coalesce(F.sum("_amount").over(within), F.lit(0)))
+            .join(carried, reduce(and_, group, F.col("_part") == F.col("_later")), "left")
+            .withColumn(out, F.col("_within") + F.coalesce("_carried", F.lit(0)))
+            .drop("_amount", "_part", "_within", "_later", "_carried", *[f"_{k}" for k in keys]))
+
+
+#: Share of its rank that a node passes on along its edges.
+DAMPING = 0.85
+#: Greatest relative error of a rank before all are scaled to sum to one.
+RANK_ERROR = 0.0004
+#: Steps between two checkpoints.
+RANK_STEPS = 5
+
+
+def pagerank(edges: DataFrame) -> DataFrame:
+    """(node, rank) for every node of ``edges`` (columns src, dst; each edge once).
+
+    A node without edges that leave it deals its rank out evenly to all nodes. That
+    and the even share of everyone's rank only add the same amount to each node, so it is
+    enough to solve x(v) = 1 + DAMPING * (sum of x(u) / edges leaving u) and to scale
+    the solution to sum to one.
+
+    From x = 1 on, values only grow. If no value grew by more than a share g in a step,
+    none does later; and the growth of all together shrinks by DAMPING with each
+    step. So what is missing after n more steps is below g * n plus what all of them can
+    still gain, and the iteration ends when that is under RANK_ERROR for some n.
+    """
+    leaving = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    shares = edges.join(leaving, "src").select("src", "dst", (F.lit(DAMPING) / F.col("n")).alias("share"), F.lit(0.0).alias("own"))
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    # A link of each node to itself adds its 1 and hands on its last value, so a step needs a single join.
+    links = shares.union(nodes.select("src", "src", F.lit(0.0), F.lit(1.0))).checkpoint()
+    ranks = nodes.select("src", F.lit(1.0).alias("x"))
+    while True:
+        for _ in range(RANK_STEPS):
+            ranks = (links.join(ranks.select("src", "x"), "src").groupBy(F.col("dst").alias("src"))
+                     .agg(F.sum(F.col("x") * F.col("share") + F.col("own")).alias("x"), F.sum(F.col("x") * F.col("own")).alias("before")))
+        ranks = ranks.checkpoint()
+        growth, gained, total = ranks.agg(F.max(F.col("x") / F.col("before") - 1), F.sum(F.col("x") - F.col("before")), F.sum("x")).first()
+        if total is None or min(growth * n + gained * DAMPING ** n / (1 - DAMPING) for n in range(400)) <= RANK_ERROR:
+            return ranks.select(F.col("src").alias("node"), (F.col("x") / F.lit(total)).alias("rank"))

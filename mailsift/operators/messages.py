@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailsift.functions.columns import address_domain, extract_address, parse_mail_date, strip_ws
+from mailsift.operators.graph import running_totals
 
 ATTACHMENT = T.StructType([
     T.StructField("position", T.IntegerType()),
@@ -297,3 +298,27 @@ def sender_domain_auth(messages: DataFrame) -> DataFrame:
         F.count_if(F.col("dmarc") == "pass").alias("dmarc_pass"),
         F.count_if(F.col("dmarc") == "fail").alias("dmarc_fail"))
         .withColumn("dmarc_fail_share", F.col("dmarc_fail") / F.col("messages")))
+
+
+def sender_history(messages: DataFrame, files: DataFrame) -> DataFrame:
+    """What was known of each message's sender when it arrived.
+
+    Messages arrive by the modification_time of their ``files``, then by path; the Date
+    header is the sender's claim and plays no part. Returns (path, sender_messages,
+    recipient_messages, name_addresses): earlier messages from the same address, those
+    of them to the same recipient (NULL without one), and how many other addresses had
+    used the same display name before (0 without a name).
+    """
+    order = ["modification_time", "path"]
+    rows = (well_formed(messages).where(F.col("from_addr").isNotNull())
+            .select("path", "from_addr", F.lower("from_name").alias("name"), F.lower(strip_ws(extract_address(F.col("to")))).alias("recipient"))
+            .join(files.select("path", "modification_time"), "path"))
+    rows = running_totals(rows, ["from_addr"], order, F.lit(1), "sender_messages")
+    rows = running_totals(rows, ["from_addr", "recipient"], order, F.lit(1), "recipient_messages")
+    rows = running_totals(rows, ["name", "from_addr"], order, F.lit(1), "uses")
+    # An address counts for a name from its first use on.
+    rows = running_totals(rows, ["name"], order, F.when(F.col("uses") == 0, 1).otherwise(0), "addresses")
+    others = F.col("addresses") - F.when(F.col("uses") > 0, 1).otherwise(0)
+    return rows.select("path", "sender_messages",
+                       F.when(F.col("recipient").isNotNull(), F.col("recipient_messages")).alias("recipient_messages"),
+                       F.when(F.col("name") != "", others).otherwise(F.lit(0)).cast("bigint").alias("name_addresses"))

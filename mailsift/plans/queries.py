@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.operators import cluster, detect, edges, ingest, messages, model, sampling, sentiment, stats
+from mailsift.operators import cluster, detect, edges, graph, ingest, messages, model, sampling, sentiment, stats, stix
 from mailsift.sources.tables import read_table, spread
 
 
@@ -307,6 +307,12 @@ def user_triangles(spark, base):
     return edges.user_triangles(_edges(spark, base))
 
 
+def user_pagerank(spark, base):
+    """Users by influence; each pair of sender and recipient counts once."""
+    pairs = _edges(spark, base).select(F.col("from").alias("src"), F.col("to").alias("dst")).distinct()
+    return graph.pagerank(pairs.checkpoint())
+
+
 def approx_distinct_nodes(spark, base):
     return edges.approx_distinct_nodes(_edges(spark, base))
 
@@ -347,6 +353,10 @@ def sender_domain_auth(spark, base):
     return messages.sender_domain_auth(parsed_messages(spark, base))
 
 
+def sender_history(spark, base):
+    return messages.sender_history(parsed_messages(spark, base), read_table(spark, base, "message_files"))
+
+
 def message_indicators(spark, base):
     return detect.message_indicators(parsed_messages(spark, base))
 
@@ -385,6 +395,15 @@ def aggregate_iocs(spark, base):
     return detect.aggregate_iocs(_enriched(spark, base))
 
 
+def export_stix(spark, base):
+    """The indicators with their STIX ids and patterns; the bundles go to a scratch folder."""
+    from mailsift.plans.workspace import scratch_dir
+
+    objects = stix.stix_objects(detect.aggregate_iocs(_enriched(spark, base))).checkpoint()
+    stix.write_bundles(objects, scratch_dir(spark, "stix"))
+    return objects.select("type", "value", "object_id", "pattern")
+
+
 def malware_linked_messages(spark, base):
     msgs = parsed_messages(spark, base)
     linked = detect.malware_linked_messages(_enriched(spark, base, msgs))

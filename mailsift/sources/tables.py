@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Schema of one raw email as a JSON shard element arrives, plus the two
@@ -40,6 +41,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+#: Lists of up to this many bytes are sent whole to every executor for a join.
+SMALL_BYTES = 64 << 20
+
+
+def small(df: DataFrame, limit: int = SMALL_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint when its rows take no more than ``limit`` bytes;
+    otherwise Spark plans an ordinary join."""
+    row = F.length(F.to_json(F.struct("*"))) + 16
+    return F.broadcast(df) if (df.agg(F.sum(row)).first()[0] or 0) <= limit else df
+
+
 CORRUPT_COLUMN = "_corrupt_record"
 
 
@@ -58,8 +70,6 @@ def shard_rows(files: DataFrame, extra: T.StructType = EXTRA_FIELDS) -> DataFram
     A file that is not one whole JSON array of objects gives one row that holds
     its text in ``_corrupt_record``; an empty array gives none.
     """
-    from pyspark.sql import functions as F
-
     fields = [f for f in SHARD_SCHEMA.fields if f.name != "email_id"] + extra.fields
     text = F.coalesce(F.col("content").cast("string"), F.lit(""))
     read = files.select(F.col("path").alias("source_file"), text.alias("text"),
@@ -85,8 +95,6 @@ def read_json_shards(spark: SparkSession, paths, multiline: bool = True) -> Data
     (such as a truncated array) comes back as one row carrying its text in
     ``_corrupt_record``, which ingest reports as ``corrupt_file``.
     """
-    from pyspark.sql import functions as F
-
     schema = T.StructType(SHARD_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     df = (spark.read.schema(schema).option("multiLine", multiline)
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN).json(paths))
@@ -102,9 +110,6 @@ def numbered_lines(spark: SparkSession, paths) -> DataFrame:
     splits are counted and added, so the way files are split changes no number.
     Lines end with a newline; a carriage return before it stays in ``line``.
     """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
     split = ["path", "split"]
     lines = (spark.read.option("lineSep", "\n").text(paths)
              .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
@@ -118,8 +123,6 @@ def numbered_lines(spark: SparkSession, paths) -> DataFrame:
 
 def read_text_lines(spark: SparkSession, paths) -> DataFrame:
     """Read plain-text files as one row per line with the file name."""
-    from pyspark.sql import functions as F
-
     return (spark.read.text(paths)
             .select(F.col("_metadata.file_name").alias("file"), F.col("value").alias("line")))
 

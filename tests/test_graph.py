@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from mailsift.operators.edges import user_triangles
-from mailsift.operators.graph import connected_components, dense_index
+from mailsift.operators.graph import connected_components, dense_index, pagerank, running_totals
 
 
 def brute_components(edges, nodes):
@@ -67,3 +69,33 @@ def test_triangles_equal_a_plain_count(spark):
         k, t = len(others), sum(b in near[a] for a, b in combinations(sorted(others), 2))
         expected.add((n, k, t, t / (k * (k - 1) / 2) if k > 1 else 0.0))
     assert {tuple(r) for r in user_triangles(spark.createDataFrame(edges, "`from` string, `to` string")).collect()} == expected
+
+
+def test_running_totals_of_a_group_that_spans_tasks(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice(["hot"] * 8 + ["a", "b", None]), k, rng.randint(0, 3)) for k in range(2000)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "g string, k int, n int").repartition(6)
+    sums, expected = {}, {}
+    for g, k, n in sorted(rows, key=lambda r: r[1]):
+        expected[k] = sums.get(g, 0)
+        sums[g] = expected[k] + n
+    assert {r.k: r.total for r in running_totals(df, ["g"], ["k"], F.col("n"), "total").collect()} == expected
+
+
+def test_ranks_solve_their_equations(spark):
+    rng = random.Random(6)
+    edges = {(rng.randint(0, 30), rng.randint(0, 60)) for _ in range(150)} | {(k, k + 1) for k in range(100, 130)} | {(7, 7), (200, 200)}
+    nodes = {n for e in edges for n in e}
+    leaving = {n: [b for a, b in edges if a == n] for n in nodes}
+    rank = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(400):
+        even = (0.15 + 0.85 * sum(rank[n] for n in nodes if not leaving[n])) / len(nodes)
+        new = dict.fromkeys(nodes, even)
+        for a, b in edges:
+            new[b] += 0.85 * rank[a] / len(leaving[a])
+        rank = new
+    got = {r.node: r["rank"] for r in pagerank(spark.createDataFrame(list(edges), "src int, dst int")).collect()}
+    assert got.keys() == nodes and abs(sum(got.values()) - 1) < 1e-9
+    assert all(abs(got[n] / rank[n] - 1) < 0.001 for n in nodes)
+    assert pagerank(spark.createDataFrame([], "src int, dst int")).count() == 0
