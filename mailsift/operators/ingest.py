@@ -131,7 +131,16 @@ def ingest_outcomes(raw: DataFrame, store: DataFrame) -> DataFrame:
     email_id is an error: ``with_ids`` gives incoming rows theirs.
     """
     # Validation is the costly part and feeds two branches; persist its short result.
-    labelled = with_reject_reason(raw).select("email_id", "source_file", *KEY, "reason").persist()
+    return outcomes_of(labelled_keys(raw).persist(), store)
+
+
+def labelled_keys(raw: DataFrame) -> DataFrame:
+    """(email_id, source_file, from, to, date, reason) of every raw row."""
+    return with_reject_reason(raw).select("email_id", "source_file", *KEY, "reason")
+
+
+def outcomes_of(labelled: DataFrame, store: DataFrame) -> DataFrame:
+    """``ingest_outcomes`` from the rows of ``labelled_keys``, which are read twice."""
     fresh = new_keys(labelled.where(F.col("reason").isNull()), store).select(
         "email_id", F.lit("accepted").alias("_fresh"))
     no_id = F.when(F.col("email_id").isNull(), F.raise_error(F.lit("an email has no email_id")).cast("string"))

@@ -104,6 +104,34 @@ def test_stream_replays_a_half_written_batch(spark, sf0001, scratch):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_a_batch_reads_the_buckets_of_its_keys(spark, scratch, monkeypatch):
+    # Made-up mail: the store holds 2,000 emails; three batches repeat some and bring new ones.
+    monkeypatch.setattr(jobs, "BATCHES_PER_REWRITE", 2)
+    store, landing, out = (os.path.join(scratch, n) for n in ("store", "landing", "out"))
+
+    def email(k):
+        return {"from": f"a{k}@x.example", "to": "b@x.example", "date": "2024-01-02", "subject": "s", "body": "text"}
+
+    stored = spark.createDataFrame([(k, *email(k).values(), ["f"]) for k in range(2000)],
+                                   "email_id bigint, `from` string, `to` string, `date` string, subject string, body string, attachments array<string>")
+    stored.write.parquet(store)
+    os.makedirs(landing)
+    for n, numbers in enumerate([[5, 3000], [3000, 3001, 6], [3001, 3002, 3000, 7]]):
+        path = os.path.join(landing, f"{n}.json")
+        with open(path, "w", encoding="utf-8") as fh:
+            json.dump([email(k) for k in numbers], fh)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+    jobs.ingest_email_stream(spark, landing, store, out, os.path.join(scratch, "ckpt")).awaitTermination()
+    new = {r["from"]: r["email_id"] for r in jobs.stream_appended_rows(spark, out).collect()}
+    assert sorted(new) == ["a3000@x.example", "a3001@x.example", "a3002@x.example"]
+    assert len(set(new.values())) == 3 and min(new.values()) >= 2000
+    # The third batch wrote the buckets anew, with what the first two had appended.
+    version, keys, last = jobs.bucketed_keys(spark, store, out, 3)
+    assert (version, keys.count(), last.first()[0]) == (2, 2002, max(new["a3000@x.example"], new["a3001@x.example"]))
+    assert len(keys.where("bucket IN (1, 2)").inputFiles()) >= 2
+    assert "PartitionFilters: [isnotnull(bucket" in keys.where("bucket = 1")._jdf.queryExecution().toString()
+
+
 def test_report_csv_keeps_values(spark, scratch):
     # Made-up bodies with newlines, quotes and trailing spaces.
     df = spark.createDataFrame([("a\nb ", 'say "hi"'), (" lead", "tail  ")], "x string, y string")
