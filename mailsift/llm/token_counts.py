@@ -22,17 +22,20 @@ from mailsift.llm.common import text_or_empty
 WORD_START = "▁"
 #: Nodes that a task's trie may have before it starts anew.
 TRIE_NODES = 1_000_000
+#: Letters of a word that get nodes; what follows is rarely shared with another word.
+SHARED_LETTERS = 1_000
 
 
 class PrefixTrie:
     """Best splits of all prefixes seen, under ``pieces`` (piece -> log-probability).
 
-    A letter that no piece holds costs one token for each of its UTF-8 bytes,
-    with ``byte_score`` each. Of equally good splits the shorter one counts.
+    A letter that no piece holds costs one token for each of its UTF-8 bytes. Its score
+    is ``letter_score`` and ``byte_score`` for each byte. Of equally good splits the
+    shorter one counts. Memory doesn't grow with the longest word.
     """
 
-    def __init__(self, pieces: dict[str, float], byte_score: float, max_nodes: int = TRIE_NODES):
-        self.pieces, self.byte_score, self.max_nodes = pieces, byte_score, max_nodes
+    def __init__(self, pieces: dict[str, float], byte_score: float, letter_score: float = 0.0, max_nodes: int = TRIE_NODES):
+        self.pieces, self.byte_score, self.letter_score, self.max_nodes = pieces, byte_score, letter_score, max_nodes
         self.longest = max(map(len, pieces), default=1)
         self._clear()
 
@@ -42,45 +45,57 @@ class PrefixTrie:
 
     def count(self, word: str) -> int:
         """Tokens in the best split of ``word``."""
-        if len(self.best) + len(word) > self.max_nodes and len(self.best) > 1:
+        if len(self.best) + min(len(word), SHARED_LETTERS) > self.max_nodes and len(self.best) > 1:
             self._clear()
-        path = [0]
-        for end, letter in enumerate(word, 1):
-            node = self.children[path[-1]].get(letter)
-            if node is None:
-                node = self.children[path[-1]][letter] = len(self.best)
+        node, scores = 0, [self.best[0]]
+        for end, letter in enumerate(word[:SHARED_LETTERS], 1):
+            child = self.children[node].get(letter)
+            if child is None:
+                child = self.children[node][letter] = len(self.best)
                 self.children.append({})
-                self.best.append(self._forward(word, end, path))
-            path.append(node)
-        return -self.best[path[-1]][1]
-
-    def _forward(self, word: str, end: int, path: list[int]) -> tuple[float, int]:
+                self.best.append(self._forward(word, end, scores))
+            node = child
+            scores.append(self.best[node])
+        for end in range(SHARED_LETTERS + 1, len(word) + 1):
+            scores.append(self._forward(word, end, scores))
+            if len(scores) > 2 * self.longest + SHARED_LETTERS:
+                del scores[:-self.longest]
+        return -scores[-1][1]
+
+    def _forward(self, word: str, end: int, scores: list[tuple[float, int]]) -> tuple[float, int]:
+        """Best split of the first ``end`` letters, given those of the prefixes before, longest last."""
         n_bytes = len(word[end - 1].encode("utf-8", "surrogatepass"))
-        score, tokens = self.best[path[end - 1]]
-        best = score + n_bytes * self.byte_score, tokens - n_bytes
-        for start in range(max(0, end - self.longest), end):
-            piece = self.pieces.get(word[start:end])
+        score, tokens = scores[-1]
+        best = score + self.letter_score + n_bytes * self.byte_score, tokens - n_bytes
+        for length in range(1, min(self.longest, end) + 1):
+            piece = self.pieces.get(word[end - length:end])
             if piece is not None:
-                score, tokens = self.best[path[start]]
+                score, tokens = scores[-length]
                 best = max(best, (score + piece, tokens - 1))
         return best
 
 
-def read_pieces(model_file: str) -> tuple[dict[str, float], float]:
-    """Pieces with log-probabilities from a SentencePiece model, and that of a byte.
+def read_pieces(model_file: str) -> tuple[dict[str, float], float, float]:
+    """Pieces of a SentencePiece model with log-probabilities, and the scores of a byte and of
+    a letter that no piece holds.
 
-    A model whose scores are merge ranks has no probabilities. Pieces are then
-    weighted by Zipf's law: the k-th most frequent one has a share of 1 / k.
+    A unigram model has log-probabilities of its own; an unknown letter then lies 10 below
+    the least likely piece, as in the SentencePiece library. Models of merges score their pieces by whole
+    numbers, which only rank them. Such pieces are weighted by Zipf's law: the k-th most
+    frequent one has a share of 1 / k.
     """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
     plain = [k for k in range(model.get_piece_size())
              if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k) or model.is_unused(k))]
-    ranked = sorted(plain, key=lambda k: -model.get_score(k))
+    scores = {model.id_to_piece(k): model.get_score(k) for k in plain}
+    if not all(score.is_integer() for score in scores.values()):
+        return scores, 0.0, min(scores.values()) - 10
+    ranked = sorted(scores, key=lambda piece: -scores[piece])
     total = math.log(sum(1 / k for k in range(1, len(ranked) + 1)))
-    pieces = {model.id_to_piece(k): -math.log(rank) - total for rank, k in enumerate(ranked, 1)}
-    return pieces, -2 * math.log(len(ranked) + 1) - total
+    pieces = {piece: -math.log(rank) - total for rank, piece in enumerate(ranked, 1)}
+    return pieces, -2 * math.log(len(ranked) + 1) - total, 0.0
 
 
 @lru_cache(maxsize=2)

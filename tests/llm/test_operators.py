@@ -213,6 +213,37 @@ def test_token_counts_are_best_splits():
         assert trie.count(word) == -best(word)[1]
 
 
+def test_a_unigram_model_keeps_its_own_scores(spark, scratch):
+    from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2 as proto
+
+    rng = np.random.default_rng(3)
+    letters = "abcd"
+    pieces = {"▁", *letters, *("".join(rng.choice(list("▁" + letters if k == 0 else letters)) for k in range(n))
+                               for n in rng.integers(2, 6, 60))}
+    model = proto.ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = proto.TrainerSpec.UNIGRAM, True
+    model.normalizer_spec.name = "identity"
+    kinds = proto.ModelProto.SentencePiece
+    model.pieces.add(piece="<unk>", score=0, type=kinds.UNKNOWN)
+    for b in range(256):
+        model.pieces.add(piece=f"<0x{b:02X}>", score=0, type=kinds.BYTE)
+    for piece in sorted(pieces):
+        model.pieces.add(piece=piece, score=-float(rng.uniform(2, 12)), type=kinds.NORMAL)
+    path = os.path.join(scratch, "made_up.model")
+    with open(path, "wb") as f:
+        f.write(model.SerializeToString())
+    texts = [" ".join("".join(rng.choice(list("abcdé"), rng.integers(1, 12))) for _ in range(20)) for _ in range(30)]
+    texts.append("".join(rng.choice(list("abcdé"), 5_000)))
+    got = by_id(token_counts.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path), "n_tokens")
+    library = SentencePieceProcessor(model_file=path)
+    assert got == {i: (len(library.encode(t)),) for i, t in enumerate(texts)}
+
+
+def test_long_words_need_no_more_nodes():
+    trie = token_counts.PrefixTrie({"ab": -1.0, "b": -2.0}, -9.0)
+    assert trie.count("ab" * 100_000) == 100_000 and len(trie.best) <= token_counts.SHARED_LETTERS + 1
+
+
 def test_token_counts_of_whole_texts(docs, texts):
     got = by_id(token_counts.count_tokens(docs), "n_tokens")
     trie = token_counts.PrefixTrie(*token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
