@@ -255,14 +255,16 @@ def _aligns(a, b):
     return (a == b) | a.endswith(F.concat(F.lit("."), b)) | b.endswith(F.concat(F.lit("."), a))
 
 
+def passed_aligned(check: str):
+    """True when ``check`` (spf or dkim) passed for a domain that aligns with the sender's;
+    never NULL. Needs the columns of ``with_auth``."""
+    return F.coalesce((F.col(check) == "pass") & _aligns(F.col(f"{check}_domain"), F.col("from_domain")), F.lit(False))
+
+
 def aligned_column():
     """True when a passing SPF or DKIM domain aligns with the sender domain; never NULL.
     Needs the columns of ``with_auth``."""
-    spf_ok = F.coalesce((F.col("spf") == "pass") & _aligns(F.col("spf_domain"), F.col("from_domain")),
-                        F.lit(False))
-    dkim_ok = F.coalesce((F.col("dkim") == "pass") & _aligns(F.col("dkim_domain"), F.col("from_domain")),
-                         F.lit(False))
-    return spf_ok | dkim_ok
+    return passed_aligned("spf") | passed_aligned("dkim")
 
 
 def spoofing_flags(messages: DataFrame) -> DataFrame:

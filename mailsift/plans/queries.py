@@ -486,6 +486,31 @@ def phishing_score(spark, base):
     return model.phishing_score(msgs, read_table(spark, base, "message_labels"))
 
 
+def score_new_mail(spark, base, since="2024-07-01"):
+    """Phishing scores of the mail that arrived from ``since`` (UTC) on, by a model of the mail before.
+
+    The model is fitted on labelled past mail and saved. New mail is then read as a
+    stream and scored by the saved model, as it would be day by day.
+    """
+    import os
+
+    from mailsift.plans.workspace import scratch_dir
+    from mailsift.sources.tables import table_path
+    from mailsift.streaming.jobs import score_mail_stream
+
+    work = scratch_dir(spark, "new-mail")
+    model_path, out = os.path.join(work, "model"), os.path.join(work, "scores")
+    is_new = F.col("modification_time") >= F.to_timestamp(F.lit(f"{since}T00:00:00Z"))
+    files = _message_files(spark, base)
+    past = model.labelled_documents(messages.ingest_message_files(files.where(~is_new)), read_table(spark, base, "message_labels")).persist()
+    model.phishing_pipeline().fit(past).write().save(model_path)
+    past.unpersist()
+    # A pattern, as streams take a table that is a single file only by pattern.
+    arriving = spark.readStream.schema(files.schema).parquet(table_path(base, "{message_files}")).where(is_new)
+    score_mail_stream(arriving, model_path, out, os.path.join(work, "checkpoint")).awaitTermination()
+    return spark.read.schema("path string, ml_score double").parquet(out)
+
+
 def phishing_model_eval(spark, base):
     from mailsift.plans.workspace import scratch_dir
 
