@@ -217,6 +217,13 @@ def url_flags(urls: DataFrame, watchlist: DataFrame) -> DataFrame:
             .withColumn("pattern_match", F.size("matched_patterns") > 0))
 
 
+def flagged_indicators(messages: DataFrame, reputation: DataFrame, watchlist: DataFrame, enrichment: bool = True) -> DataFrame:
+    """Indicators with whether they are listed and, for URLs, the flags of ``url_flags``."""
+    ind = message_indicators(messages)
+    listed = enrich_reputation(ind, reputation) if enrichment else ind.withColumn("listed", F.lit(False))
+    return url_flags(listed.withColumn("url", F.when(F.col("type") == "url", F.col("value"))), watchlist)
+
+
 def message_features(messages: DataFrame, reputation: DataFrame, watchlist: DataFrame,
                      protected: DataFrame, people: DataFrame, enrichment: bool = True) -> DataFrame:
     """One row of detection features per well-formed message.
@@ -232,13 +239,7 @@ def message_features(messages: DataFrame, reputation: DataFrame, watchlist: Data
         "path", "message_id", "attachments", "from_domain", "from_name", "from_addr", "body",
         "spf", "dkim", "dmarc", aligned_column().alias("aligned"),
         reply_to_mismatch_column().alias("reply_to_mismatch"))
-    ind = message_indicators(messages)
-    if enrichment:
-        listed = enrich_reputation(ind, reputation)
-    else:
-        listed = ind.withColumn("listed", F.lit(False))
-    flagged = url_flags(listed.withColumn("url", F.when(F.col("type") == "url", F.col("value"))), watchlist)
-    per_path = flagged.groupBy("path").agg(
+    per_path = flagged_indicators(messages, reputation, watchlist, enrichment).groupBy("path").agg(
         F.max("listed").alias("listed_indicator"),
         F.max(F.when(F.col("type") == "url", F.col("suspicious_tld"))).alias("suspicious_tld"),
         F.max(F.when(F.col("type") == "url", F.col("pattern_match"))).alias("url_pattern"),
@@ -370,20 +371,30 @@ def message_verdicts(messages: DataFrame, features: DataFrame, hits: DataFrame,
         score_severity(F.col("score")).alias("severity"))
 
 
-def security_alerts(verdicts: DataFrame, hits: DataFrame, messages: DataFrame) -> DataFrame:
-    """An alert per phishing verdict with its rule ids and short evidence excerpts
-    (URLs, attachment names, sender and the first payment phrase in context)."""
+def security_alerts(verdicts: DataFrame, hits: DataFrame, messages: DataFrame, reputation: DataFrame,
+                    watchlist: DataFrame) -> DataFrame:
+    """An alert per phishing verdict with its rule ids and short evidence excerpts.
+
+    Evidence names the indicators that are listed and the URLs that the watchlist flags (all
+    URLs where none is), the attachments, the sender, and the first payment phrase in
+    its context. Only phishing messages are looked at again.
+    """
     ph = verdicts.where(F.col("verdict") == "phishing")
+    suspects = messages.join(ph.select("path"), "path", "left_semi")
+    watched = F.coalesce(F.col("suspicious_tld") | F.col("pattern_match"), F.lit(False))
+    flagged = (flagged_indicators(suspects, reputation, watchlist).where(F.col("listed") | watched).groupBy("path")
+               .agg(F.array_sort(F.collect_set(F.concat("type", F.lit(": "), "value"))).alias("flagged")))
     rule_ids = hits.groupBy("path").agg(F.array_sort(F.collect_list("rule_id")).alias("hits"))
     pay_re = "(?i)(" + "|".join(PAYMENT_PHRASES) + ")"
     body = F.coalesce(F.col("body"), F.lit(""))
     pos = F.regexp_instr(body, F.lit(pay_re))
     excerpt = F.when(pos > 0, F.substring(body, F.greatest(pos - 40, F.lit(1)), 120))
     ev = F.array_compact(F.flatten(F.array(
-        F.transform(F.col("urls"), lambda u: F.concat(F.lit("url: "), u)),
+        F.coalesce("flagged", F.transform(F.col("urls"), lambda u: F.concat(F.lit("url: "), u))),
         F.transform(F.col("attachments"), lambda a: F.concat(F.lit("attachment: "), a)),
         F.array(F.concat(F.lit("from: "), F.col("from")), F.concat(F.lit("text: "), excerpt)))))
-    return (ph.join(rule_ids, "path", "left").join(well_formed(messages).select("path", "body"), "path", "left")
+    return (ph.join(rule_ids, "path", "left").join(well_formed(suspects).select("path", "body"), "path", "left")
+            .join(flagged, "path", "left")
             .select("path", "message_id", "score",
                     F.coalesce(F.col("hits"), F.array().cast("array<string>")).alias("hits"),
                     "severity", ev.alias("evidence")))

@@ -450,7 +450,8 @@ def daily_verdicts(spark, base):
 def security_alerts(spark, base):
     msgs = parsed_messages(spark, base)
     ev, hits = verdicts_for(spark, base, msgs)
-    return detect.security_alerts(ev, hits, msgs)
+    return detect.security_alerts(ev.persist(), hits, msgs, read_table(spark, base, "reputation_list"),
+                                  read_table(spark, base, "url_watchlist"))
 
 
 def rules_vs_labels(spark, base):

@@ -47,8 +47,9 @@ def stored_events(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "events", f"v={complete_versions(spark, os.path.join(out_dir, 'events'))[-1]}"))
 
 
-def update_verdicts(spark: SparkSession, out_dir: str, old_list: DataFrame, new_list: DataFrame, rules: DataFrame) -> DataFrame:
-    """Bring the events under ``out_dir`` from ``old_list`` to ``new_list`` of reputation entries.
+def update_verdicts(spark: SparkSession, out_dir: str, old_list: DataFrame, lists: dict[str, DataFrame]) -> DataFrame:
+    """Bring the events under ``out_dir`` from the reputation entries of ``old_list`` to those of ``lists``,
+    whose other tables are as they were.
 
     Writes an alert for each message newly judged phishing to ``alerts/v=N``. Returns
     (path, old_score, new_score, old_verdict, new_verdict, changed) for the messages that
@@ -62,7 +63,8 @@ def update_verdicts(spark: SparkSession, out_dir: str, old_list: DataFrame, new_
     msgs = spark.read.parquet(os.path.join(out_dir, "messages"))
     indicators = spark.read.parquet(os.path.join(out_dir, "indicators"))
     features, events = spark.read.parquet(folder("features", last)), spark.read.parquet(folder("events", last))
-    old, new = _keys(old_list), _keys(new_list)
+    rules = lists["detection_rules"]
+    old, new = _keys(old_list), _keys(lists["reputation_list"])
     changes = old.subtract(new).union(new.subtract(old))
     touched = indicators.join(small(changes), ["type", "key"]).groupBy("path").agg(F.array_sort(F.collect_set("key")).alias("changed"))
     listed = (indicators.join(touched, "path", "left_semi").join(small(new), ["type", "key"], "left_semi")
@@ -82,7 +84,7 @@ def update_verdicts(spark: SparkSession, out_dir: str, old_list: DataFrame, new_
     verdicts = (events.select("path", F.col("score").alias("old_score"), F.col("verdict").alias("old_verdict"))
                 .join(renewed.select("path", F.col("score").alias("new_score"), F.col("verdict").alias("new_verdict")), "path"))
     fresh = verdicts.where((F.col("old_verdict") != "phishing") & (F.col("new_verdict") == "phishing"))
-    (detect.security_alerts(renewed.join(fresh, "path", "left_semi"), new_hits, affected)
+    (detect.security_alerts(renewed.join(fresh, "path", "left_semi"), new_hits, affected, lists["reputation_list"], lists["url_watchlist"])
      .write.mode("overwrite").json(folder("alerts", last + 1)))
 
     def rule_ids(hits: DataFrame, name: str) -> DataFrame:

@@ -127,6 +127,8 @@ def test_alerts_name_their_rules(spark, base):
     alerts = {r["path"]: r for r in q.security_alerts(spark, base).collect()}
     assert {p: r["hits"] for p, r in alerts.items()} == {
         "a/2.eml": ["auth", "listed", "near"], "a/3.eml": ["files", "listed"], "a/4.eml": ["auth", "files", "near"]}
+    # The second link of this message is harmless, but its address is listed.
+    assert alerts["a/3.eml"]["evidence"] == ["domain: pay.evil.zip", "ip: 198.51.100.7", f"url: {PAY}", "attachment: a.bin", "from: bob@other.test"]
     assert f"url: {PAY}" in alerts["a/2.eml"]["evidence"] and "from: ann@c0rp.example" in alerts["a/2.eml"]["evidence"]
     assert any("INVOICE" in e for e in alerts["a/2.eml"]["evidence"]) and "attachment: a.bin" in alerts["a/4.eml"]["evidence"]
 

@@ -48,14 +48,14 @@ def test_updated_verdicts_equal_fresh_ones(spark, scratch):
     store_verdicts(files, lists | {"reputation_list": old}, scratch)
     assert canonical(stored_events(spark, scratch)) == fresh(old)
     changed = {r["path"]: (r["old_verdict"], r["new_verdict"], r["changed"]) for r in
-               update_verdicts(spark, scratch, old, new, lists["detection_rules"]).collect()}
+               update_verdicts(spark, scratch, old, lists | {"reputation_list": new}).collect()}
     assert changed == {"new": ("clean", "phishing", ["new.test"]), "gone": ("phishing", "clean", ["gone.test"])}
     assert canonical(stored_events(spark, scratch)) == fresh(new)
     alerts = spark.read.json(os.path.join(scratch, "alerts", "v=1")).collect()
     assert [(a["path"], a["hits"]) for a in alerts] == [("new", ["auth", "listed"])]
     # Back to the old list, and an update without changes.
-    assert update_verdicts(spark, scratch, new, old, lists["detection_rules"]).count() == 2
-    assert update_verdicts(spark, scratch, old, old, lists["detection_rules"]).count() == 0
+    assert update_verdicts(spark, scratch, new, lists | {"reputation_list": old}).count() == 2
+    assert update_verdicts(spark, scratch, old, lists | {"reputation_list": old}).count() == 0
     assert canonical(stored_events(spark, scratch)) == fresh(old)
 
 
