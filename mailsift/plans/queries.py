@@ -450,7 +450,10 @@ def daily_verdicts(spark, base):
 def security_alerts(spark, base):
     msgs = parsed_messages(spark, base)
     ev, hits = verdicts_for(spark, base, msgs)
-    return detect.security_alerts(ev.persist(), hits, msgs, read_table(spark, base, "reputation_list"),
+    # Stored, so that the plan of the alerts doesn't hold those of the verdicts several times.
+    phishing = ev.where(F.col("verdict") == "phishing").checkpoint()
+    hits = hits.join(phishing.select("path"), "path", "left_semi").checkpoint()
+    return detect.security_alerts(phishing, hits, msgs, read_table(spark, base, "reputation_list"),
                                   read_table(spark, base, "url_watchlist"))
 
 
