@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -197,6 +198,33 @@ def test_voronoi_regions_lose_no_link():
     assert jaccard_join.linked_groups(sets).tolist() == brute_groups([set(s.tolist()) for s in sets])
 
 
+def test_many_near_copies_are_joined_in_little_time():
+    rng = np.random.default_rng(2)
+    base = np.arange(400, dtype=np.uint64)
+    sets = []
+    for k in range(4000):  # each copy has 5 to 119 new shingles; about half are too many for a link
+        new = rng.choice(400, rng.integers(5, 120), replace=False)
+        copy = base.copy()
+        copy[new] = rng.integers(1000, 20_000, len(new))
+        sets.append(np.unique(copy))
+    began = time.process_time()
+    groups = jaccard_join.linked_groups(sets)
+    assert time.process_time() - began < 20
+    some = [set(s.tolist()) for s in sets[:300]]
+    assert jaccard_join.linked_groups(sets[:300]).tolist() == brute_groups(some)
+    linked = {(a, b) for a, b in combinations(range(300), 2) if 100 * len(some[a] & some[b]) >= 75 * len(some[a] | some[b])}
+    assert linked and all(groups[a] == groups[b] for a, b in linked)
+
+
+def test_a_region_too_large_for_a_task_is_joined_by_blocks(spark):
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join([*words[:k], "new", *words[k + 1:]]) for k in range(40)] + [" ".join(words), "w1 w2 w3 w4 w5 w6"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    found = by_id(jaccard_join.near_duplicates(docs, region_shingles=800), "component_id")
+    assert found == {i: (g,) for i, g in enumerate(brute_groups(sets))}
+
+
 def test_token_counts_are_best_splits():
     pieces = {"▁a": -2.0, "▁": -3.0, "a": -2.5, "b": -2.6, "ab": -3.0, "▁ab": -4.1, "bab": -5.0}
     trie = token_counts.PrefixTrie(pieces, -9.0, max_nodes=12)
