@@ -353,3 +353,13 @@ def test_ioc_batches_count_once(spark, scratch):
     assert IocTable(spark, path).merge(iocs, "second") and not IocTable(spark, path).merge(iocs, "second")
     assert not IocTable(spark, path).merge(iocs, "first")
     assert [r["messages"] for r in IocTable(spark, path).read().collect()] == [10]
+
+
+def test_a_batch_takes_many_small_shards(spark, sf0001, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    assert len(_write_shards(spark, sf0001, landing, rows_per_file=20)) > 5
+    jobs.ingest_email_stream(spark, landing, os.path.join(sf0001, "email_store.parquet"), out, os.path.join(scratch, "ckpt"),
+                             max_files_per_trigger=None).awaitTermination()
+    assert [n for n in os.listdir(os.path.join(out, "outcomes")) if n.startswith("batch_id=")] == ["batch_id=0"]
+    days = {r["day"]: r["count"] for r in q.clean_daily_traffic(spark, sf0001).collect()}
+    assert {r["day"]: r["count"] for r in jobs.latest_daily_counts(spark, out).collect()} == days
