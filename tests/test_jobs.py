@@ -363,3 +363,5 @@ def test_a_batch_takes_many_small_shards(spark, sf0001, scratch):
     assert [n for n in os.listdir(os.path.join(out, "outcomes")) if n.startswith("batch_id=")] == ["batch_id=0"]
     days = {r["day"]: r["count"] for r in q.clean_daily_traffic(spark, sf0001).collect()}
     assert {r["day"]: r["count"] for r in jobs.latest_daily_counts(spark, out).collect()} == days
+    accepted = {r["email_id"] for r in q.ingest_email_shards(spark, sf0001).where("outcome = 'accepted'").collect()}
+    assert {r["email_id"] for r in jobs.stream_appended_rows(spark, out).collect()} == accepted
