@@ -365,3 +365,14 @@ def test_a_batch_takes_many_small_shards(spark, sf0001, scratch):
     assert {r["day"]: r["count"] for r in jobs.latest_daily_counts(spark, out).collect()} == days
     accepted = {r["email_id"] for r in q.ingest_email_shards(spark, sf0001).where("outcome = 'accepted'").collect()}
     assert {r["email_id"] for r in jobs.stream_appended_rows(spark, out).collect()} == accepted
+
+
+def test_a_batch_takes_many_small_messages(spark, sf0001, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    for k in range(150):  # made up for the test
+        with open(os.path.join(landing, f"{k}.eml"), "w") as fh:
+            fh.write(f"From: a{k}@example.com\nTo: b@example.com\nMessage-ID: <{k}@example.com>\n\nhello\n")
+    jobs.stream_message_verdicts(spark, landing, sf0001, out, os.path.join(scratch, "ckpt"), max_files_per_trigger=None).awaitTermination()
+    assert [n for n in os.listdir(os.path.join(out, "events")) if n.startswith("batch_id=")] == ["batch_id=0"]
+    assert {r["path"] for r in jobs.stream_events(spark, out).collect()} == {f"{k}.eml" for k in range(150)}
