@@ -16,7 +16,7 @@ from mailsift.plans import queries as q
 from mailsift.plans.ingest_job import run_ingest
 from mailsift.plans.reports import email_report, read_csv, write_csv
 from mailsift.sources.stores import read_store
-from mailsift.sources.tables import read_json_shards, read_table, shard_rows, table_path
+from mailsift.sources.tables import many_files_a_task, read_json_shards, read_table, shard_rows, table_path
 from mailsift.streaming import jobs
 
 
@@ -376,3 +376,10 @@ def test_a_batch_takes_many_small_messages(spark, sf0001, scratch):
     jobs.stream_message_verdicts(spark, landing, sf0001, out, os.path.join(scratch, "ckpt"), max_files_per_trigger=None).awaitTermination()
     assert [n for n in os.listdir(os.path.join(out, "events")) if n.startswith("batch_id=")] == ["batch_id=0"]
     assert {r["path"] for r in jobs.stream_events(spark, out).collect()} == {f"{k}.eml" for k in range(150)}
+
+
+def test_small_files_share_tasks(spark):
+    many = many_files_a_task(spark.range(0, 3000, 1, 3000))
+    assert many.rdd.getNumPartitions() == max(4 * spark.sparkContext.defaultParallelism, 93)
+    assert many.count() == 3000
+    assert many_files_a_task(spark.range(0, 10, 1, 2)).rdd.getNumPartitions() == 2
