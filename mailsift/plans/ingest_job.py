@@ -36,14 +36,18 @@ def run_ingest(raw: DataFrame, store_path: str, out_dir: str, order=("source_fil
         incoming = os.path.join(out_dir, "incoming")
         ingest.with_ids(raw, store, order).write.mode("overwrite").parquet(incoming)
         raw = spark.read.parquet(incoming)
+    # Checked rows are stored with the reason, so that rejects need no join and only valid mail is joined below.
+    checked_path = os.path.join(out_dir, "checked")
+    ingest.with_reject_reason(raw).write.mode("overwrite").parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
     outcomes_path = os.path.join(out_dir, "outcomes")
-    ingest.ingest_outcomes(raw, store).write.mode("overwrite").parquet(outcomes_path)
+    ingest.outcomes_of(checked.select("email_id", "source_file", *ingest.KEY, "reason"), store).write.mode("overwrite").parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
-    accepted = ingest.accepted_emails(raw, outcomes).withColumn("stored_at", F.current_timestamp())
-    write_store(accepted, store_path, store_format)
-    rejected = (outcomes.where(~F.col("outcome").isin("accepted", "duplicate"))
-                .select("email_id", F.col("outcome").alias("reason")))
-    (raw.join(rejected, "email_id")
+    if not outcomes.where(F.col("outcome") == "accepted").isEmpty():
+        valid = checked.where(F.col("reason").isNull()).drop("reason")
+        accepted = ingest.accepted_emails(valid, outcomes).withColumn("stored_at", F.current_timestamp())
+        write_store(accepted, store_path, store_format)
+    (checked.where(F.col("reason").isNotNull()).select("email_id", *[c for c in checked.columns if c != "email_id"])
      .write.mode("overwrite").parquet(os.path.join(out_dir, "rejects")))
     ingest.ingest_audit(outcomes).write.mode("overwrite").parquet(os.path.join(out_dir, "audit"))
     return outcomes.select("email_id", "source_file", "outcome")

@@ -383,3 +383,16 @@ def test_small_files_share_tasks(spark):
     assert many.rdd.getNumPartitions() == max(4 * spark.sparkContext.defaultParallelism, 93)
     assert many.count() == 3000
     assert many_files_a_task(spark.range(0, 10, 1, 2)).rdd.getNumPartitions() == 2
+
+
+def test_a_rerun_adds_no_file_to_the_store(spark, sf0001, scratch):
+    store = os.path.join(scratch, "store")
+    read_table(spark, sf0001, "email_store").write.parquet(store)
+    raw = read_table(spark, sf0001, "raw_emails")
+    run_ingest(raw, store, os.path.join(scratch, "run1"))
+    files = sorted(os.listdir(store))
+    outcomes = run_ingest(raw, store, os.path.join(scratch, "run2"))
+    assert sorted(os.listdir(store)) == files
+    rejects = spark.read.parquet(os.path.join(scratch, "run2", "rejects"))
+    want = {(r["email_id"], r["outcome"]) for r in outcomes.collect() if r["outcome"] not in ("accepted", "duplicate")}
+    assert want and {(r["email_id"], r["reason"]) for r in rejects.collect()} == want
