@@ -63,10 +63,11 @@ def sanitized_bodies(raw: DataFrame) -> DataFrame:
                .withColumn("ascii_ok", is_ascii(F.col("body"))))
 
 
-def with_reject_reason(raw: DataFrame) -> DataFrame:
+def with_reject_reason(raw: DataFrame, sanitized: bool = False) -> DataFrame:
     """Add ``reason``: the first failed check, NULL when the row is valid.
 
-    Rows read from a shard file that did not parse get ``corrupt_file``.
+    Rows read from a shard file that did not parse get ``corrupt_file``. With
+    ``sanitized``, bodies are in stored form already.
 
     Checks run in order and stop at the first failure, so later (more costly)
     expressions such as body sanitizing only decide rows that passed before.
@@ -82,10 +83,15 @@ def with_reject_reason(raw: DataFrame) -> DataFrame:
               .when(d.isNull(), "missing_date")
               .when(parse_mail_date(d).isNull(), "invalid_date")
               .when(b.isNull(), "missing_body")
-              .when(~is_ascii(sanitize_body(b)), "non_ascii_body"))
+              .when(~is_ascii(b if sanitized else sanitize_body(b)), "non_ascii_body"))
     return raw.withColumn("reason", reason)
 
 
+def checked_emails(raw: DataFrame) -> DataFrame:
+    """``raw`` with ``reason`` and with bodies in stored form, each sanitized once."""
+    return with_reject_reason(raw.withColumn("body", sanitize_body(F.col("body"))), sanitized=True)
+
+
 def reject_reasons(raw: DataFrame) -> DataFrame:
     """(email_id, reason) for every raw row, before deduplication."""
     return with_reject_reason(raw).select("email_id", "reason")

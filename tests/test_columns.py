@@ -124,3 +124,9 @@ def test_histogram_constant_and_bins(spark):
     df2 = spark.createDataFrame([(1, "a"), (2, " ".join("x" * 51))], "email_id bigint, body string")
     rows2 = stats.word_count_histogram(df2).orderBy("bin").collect()
     assert rows2[0]["count"] == 1 and rows2[49]["count"] == 1
+
+
+def test_a_date_is_matched_once_for_all_its_parts(spark):
+    """Twenty matches of each date would take longer than the rest of the ingest checks."""
+    plan = spark.range(1).select(parse_mail_date(F.col("id").cast("string")).alias("date"))._jdf.queryExecution().analyzed().toString()
+    assert sum(plan.lower().count(word) for word in ("regexp_extract(", "regexp_replace(")) <= 3
