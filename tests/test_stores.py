@@ -14,7 +14,7 @@ from mailsift.operators import edges, sentiment
 from mailsift.plans import queries as q
 from mailsift.plans.ingest_job import run_ingest
 from mailsift.sources.stores import STORE_FIELDS, read_store, write_store
-from mailsift.sources.tables import numbered_lines, read_binary_files, shard_rows
+from mailsift.sources.tables import numbered_lines, read_binary_files, shard_rows, spread
 
 
 @pytest.fixture()
@@ -135,3 +135,21 @@ def test_mean_sentiment_of_senders(spark):
                                     "word string, polarity double, subjectivity double, intensity double, is_modifier boolean")
     emails = spark.createDataFrame([(1, "a", "good"), (2, "a", "none here"), (3, "A", None)], "email_id long, `from` string, body string")
     assert {tuple(r) for r in sentiment.sender_sentiment(emails, lexicon).collect()} == {("a", 2, 1, 0.25, 0.25), ("A", 1, 0, 0.0, 0.0)}
+
+
+def test_one_row_group_in_many_splits_is_spread(spark, scratch):
+    path, cores = f"{scratch}/one-group", spark.sparkContext.defaultParallelism
+    spark.range(20_000).repartition(1).write.parquet(path)
+    sizes = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        stored = spark.read.parquet(path)
+        assert stored.rdd.getNumPartitions() >= cores
+        rows = spread(stored, "id").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in rows) == 20_000
+    assert max(r["count"] for r in rows) * cores <= 2 * 20_000
