@@ -169,6 +169,26 @@ def test_repeated_bytes(docs, texts, length, anchor_windows):
         assert got[i] == (len(d), gone.sum(), (np.diff(np.append(0, gone.astype(int))) == 1).sum(), kept)
 
 
+@pytest.mark.parametrize("length, words, anchor_windows", [(40, 5, 1500), (40, 5, 0), (30, 8, 1500), (400, 51, 1500)])
+def test_repeated_words(docs, texts, length, words, anchor_windows):
+    got = by_id(suffix_dedup.remove_repeats(docs, length, anchor_windows=anchor_windows, words=words), "n_removed", "n_spans", "kept")
+    data = [(t or "").encode() for t in texts]
+    found = [list(re.finditer(rb"[^\x20\x09-\x0D]+", d)) for d in data]
+    runs = Counter(tuple(m.group() for m in ms[k:k + words]) for ms in found for k in range(len(ms) - words + 1))
+    seen = Counter(d[k:k + length] for d in data for k in range(len(d) - length + 1))
+    few = {s for s, n in seen.items() if n > 1 and len(re.findall(rb"(?<=[\x20\x09-\x0D])[^\x20\x09-\x0D]+(?=[\x20\x09-\x0D])", s)) < words}
+    for i, (d, ms) in enumerate(zip(data, found)):
+        gone, places = np.zeros(len(d), bool), [0, *[m.start() for m in ms[1:]], len(d)]
+        for k in range(len(ms) - words + 1):
+            if runs[tuple(m.group() for m in ms[k:k + words])] > 1:
+                gone[places[k]:places[k + words]] = True
+        for k in range(len(d) - length + 1):
+            if d[k:k + length] in few:
+                gone[k:k + length] = True
+        kept = np.frombuffer(d, np.uint8)[~gone].tobytes()
+        assert got[i] == (gone.sum(), (np.diff(np.append(0, gone.astype(int))) == 1).sum(), kept)
+
+
 def brute_groups(sets):
     group = list(range(len(sets)))
     for a, b in combinations(range(len(sets)), 2):
